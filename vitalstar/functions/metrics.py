@@ -87,8 +87,8 @@ def rounded_ratio(num: str, den: str) -> Column:
     restores the sign, so no fractional value is ever formed.
     """
     return F.expr(
-        f"CASE WHEN ({den}) > 0 THEN "
-        f"sign({num}) * ((2 * abs({num}) + ({den})) div (2 * ({den}))) END"
+        f"CASE WHEN ({den}) > 0 THEN (CASE WHEN ({num}) < 0 THEN -1 ELSE 1 END) "
+        f"* ((2 * abs({num}) + ({den})) div (2 * ({den}))) END"
     ).cast("bigint")
 
 

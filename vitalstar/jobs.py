@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar import model as M
+from vitalstar.operators import members as MB
+from vitalstar.operators import profile as P
+from vitalstar.operators import quality as Q
 from vitalstar.operators import report as R
-from vitalstar.sources.tables import read_feed, read_star
+from vitalstar.plans import loads as L
+from vitalstar.plans import render as RT
+from vitalstar.plans import sql as SQ
+from vitalstar.session import work_folder
+from vitalstar.sources import csv_lines as C
+from vitalstar.sources.tables import read_csv_lines, read_feed, read_star
 
 
 # --------------------------------------------------------------------------- report over the star
@@ -119,3 +127,253 @@ def feed_consolidated_report(spark: SparkSession, folder: str) -> DataFrame:
 def metric_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """The seven metrics for every delivered (area code, year)."""
     return R.metric_bundle(read_feed(spark, folder).select(*M.WIDE_COLUMNS))
+
+
+# --------------------------------------------------------------------------- checks of delivered rows
+
+def _wide_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_feed(spark, folder).select("batch_id", "arrived_at", *M.WIDE_COLUMNS)
+
+
+def check_batch_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered batch and broken load rule: offending rows (each batch alone)."""
+    star = read_star(spark, folder)
+    return Q.batch_violations(_wide_feed(spark, folder), ["batch_id"], star.state, star.education,
+                              star.births)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch and wide column: rows whose null offends."""
+    star = read_star(spark, folder)
+    return Q.not_null_counts(_wide_feed(spark, folder), ["batch_id"], star.state, star.education)
+
+
+def check_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch: gender values outside M and F, with their rows."""
+    return Q.domain_violations(_wide_feed(spark, folder), ["batch_id"])
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys repeated in a batch or already stored."""
+    star = read_star(spark, folder)
+    return Q.primary_key_violations(_wide_feed(spark, folder), ["batch_id"], star.births).select(
+        "batch_id", *M.FACT_KEY, "rows", "stored")
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Names and labels held by two or more codes, stored or delivered."""
+    star = read_star(spark, folder)
+    return Q.unique_conflicts(_wide_feed(spark, folder), star.state, star.education)
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts missing a dimension member, one row per missing dimension."""
+    star = read_star(spark, folder)
+    return Q.foreign_key_violations(star.births, star.state, star.year, star.education)
+
+
+def check_state_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Area codes arriving with another name than the stored one, or several when new."""
+    star = read_star(spark, folder)
+    return Q.name_conflicts(_wide_feed(spark, folder), star.state, "state_abbreviation", "state",
+                            "previous_state")
+
+
+def check_education_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Education codes arriving with another label than the stored one, or several when new."""
+    star = read_star(spark, folder)
+    return Q.name_conflicts(_wide_feed(spark, folder), star.education, "education_level_code",
+                            "mother_education_level", "previous_label")
+
+
+def audit_stored_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Integrity audit of the stored star tables."""
+    star = read_star(spark, folder)
+    return Q.audit_star(star.state, star.year, star.education, star.births)
+
+
+def quarantine_invalid_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rows of batches breaking any load rule, with the batch's sorted rules.
+
+    Clean rows go to ``<out>/clean`` and quarantined rows to ``<out>/quarantine``.
+    """
+    out = out or work_folder(spark, "quarantine")
+    star = read_star(spark, folder)
+    feed = read_feed(spark, folder)
+    rules = (
+        Q.batch_violations(_wide_feed(spark, folder), ["batch_id"], star.state, star.education, star.births)
+        .groupBy("batch_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
+    )
+    feed.join(rules, "batch_id", "left_anti").write.mode("overwrite").parquet(f"{out}/clean")
+    feed.join(rules, "batch_id").select(*feed.columns, "rules").write.mode("overwrite").parquet(
+        f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+# --------------------------------------------------------------------------- landed CSV files
+
+def csv_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files parsed into wide-row fields by position."""
+    return C.csv_import(read_csv_lines(spark, folder))
+
+
+def check_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed fields that do not parse as their column type or break its limits."""
+    return C.type_violations(C.csv_import(read_csv_lines(spark, folder)))
+
+
+def csv_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed landed lines as typed wide rows."""
+    return C.typed_rows(C.csv_import(read_csv_lines(spark, folder)))
+
+
+def csv_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: lines, blank lines, ragged lines and CRLF endings."""
+    return C.file_summary(read_csv_lines(spark, folder))
+
+
+def resubmitted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files whose data lines repeat an earlier file exactly."""
+    return C.resubmitted_files(read_csv_lines(spark, folder))
+
+
+def check_file_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file and broken import rule: offending data rows (each file alone)."""
+    return L.file_rule_counts(read_csv_lines(spark, folder), read_star(spark, folder))
+
+
+def import_csv_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Import landed files into the star in landing order, all or nothing per file."""
+    out = out or work_folder(spark, "import_csv_files")
+    report, _ = L.import_csv_files(read_csv_lines(spark, folder), read_star(spark, folder), out)
+    return report
+
+
+# --------------------------------------------------------------------------- loads
+
+def _first_clean_batch(spark: SparkSession, folder: str):
+    star = read_star(spark, folder)
+    feed = _wide_feed(spark, folder)
+    bad = Q.batch_violations(feed, ["batch_id"], star.state, star.education, star.births).select("batch_id")
+    return feed.select("batch_id").join(bad, "batch_id", "left_anti").agg(F.min("batch_id")).first()[0]
+
+
+def load_feed_batch(spark: SparkSession, folder: str, batch_id=None, out: str | None = None) -> DataFrame:
+    """Load one batch (default: the least batch id that breaks no rule); return the facts."""
+    out = out or work_folder(spark, "load_feed_batch")
+    if batch_id is None:
+        batch_id = _first_clean_batch(spark, folder)
+    star = L.load_feed_batch(read_feed(spark, folder), read_star(spark, folder), batch_id, out)
+    return star.births
+
+
+def load_feed_in_order(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every batch in arrival order; one row per batch with its outcome."""
+    out = out or work_folder(spark, "load_feed_in_order")
+    report, _ = L.load_feed_in_order(read_feed(spark, folder), read_star(spark, folder), out)
+    return report
+
+
+def load_and_report(spark: SparkSession, folder: str, n=None, out: str | None = None) -> DataFrame:
+    """Load every batch in order, then report over the resulting star (default: all years)."""
+    out = out or work_folder(spark, "load_and_report")
+    _, result = L.load_feed_in_order(read_feed(spark, folder), read_star(spark, folder), f"{out}/load")
+    star = result.star
+    if n is None:
+        lo, hi = R.year_bounds(star.year).first()
+        n = 0 if lo is None else hi - lo + 1
+    report = R.consolidated_report(star, n)
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    stored = spark.read.parquet(f"{out}/report")
+    RT.write_text(RT.report_text(stored), f"{out}/report_text")
+    return stored
+
+
+# --------------------------------------------------------------------------- members
+
+def load_state_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Area codes the feed would add, with their greatest name."""
+    return MB.new_states(read_feed(spark, folder), read_star(spark, folder).state)
+
+
+def load_year_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Years the feed would add, with their leap flag."""
+    return MB.new_years(read_feed(spark, folder), read_star(spark, folder).year)
+
+
+def load_education_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Education codes the feed would add, with their greatest label."""
+    return MB.new_education_levels(read_feed(spark, folder), read_star(spark, folder).education)
+
+
+def load_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows projected onto the fact columns."""
+    return MB.fact_rows(read_feed(spark, folder))
+
+
+def lookup_existing(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered (code, name) pairs of stored codes with the stored name."""
+    star = read_star(spark, folder)
+    return MB.lookup_existing(read_feed(spark, folder), star.state, star.education)
+
+
+def lookup_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered codes the star does not hold yet, with rows and batches."""
+    star = read_star(spark, folder)
+    return MB.lookup_missing(read_feed(spark, folder), star.state, star.year, star.education)
+
+
+def lookup_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored label of each delivered education code."""
+    return MB.lookup_label(read_feed(spark, folder), read_star(spark, folder).education)
+
+
+# --------------------------------------------------------------------------- profiles and functions
+
+def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of each delivered batch."""
+    return P.batch_summary(read_feed(spark, folder))
+
+
+def duplicate_fact_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys delivered in several batches."""
+    return P.duplicate_fact_groups(read_feed(spark, folder))
+
+
+def year_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """When each year's batches arrived."""
+    return P.year_arrival_profile(read_feed(spark, folder))
+
+
+def decode_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Display label of each delivered gender value."""
+    return P.gender_labels(read_feed(spark, folder))
+
+
+def leap_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Leap flag of each delivered year value."""
+    return P.year_leap_flags(read_feed(spark, folder))
+
+
+def sql_leap_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL function is_leap_year applied to every stored year."""
+    SQ.register_leap_year(spark)
+    read_star(spark, folder).year.createOrReplaceTempView("star_year")
+    return spark.sql("SELECT year, leap, is_leap_year(year) AS is_leap FROM star_year")
+
+
+def sql_table_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """The report through the SQL table function: SELECT * FROM consolidated_report(3)."""
+    SQ.register_sql(spark, read_star(spark, folder))
+    return spark.sql("SELECT * FROM consolidated_report(3)")
+
+
+def consolidated_report_text(spark: SparkSession, folder: str, n=M.DEFAULT_REPORT_YEARS,
+                             out: str | None = None) -> DataFrame:
+    """The report as fixed-width text lines, also written in order to one text file."""
+    out = out or work_folder(spark, "report_text")
+    report = R.consolidated_report(read_star(spark, folder), n)
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    lines = RT.report_text(spark.read.parquet(f"{out}/report"))
+    RT.write_text(lines, f"{out}/text")
+    return lines
