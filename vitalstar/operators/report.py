@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from vitalstar import model as M
 from vitalstar.functions.columns import decode_gender
-from vitalstar.functions.metrics import PARTIAL_COLUMNS, finish_metrics, null_metrics, partial_aggs
+from vitalstar.functions.metrics import (
+    PARTIAL_COLUMNS, finish_metrics, merge_aggs, null_metrics, partial_aggs,
+)
 from vitalstar.sources.tables import Star
 
 INVALID_YEARS = "Invalid number of years"
@@ -135,11 +137,14 @@ def section_rows(
     wide: DataFrame,
     threshold: int = M.STATE_BIRTHS_THRESHOLD,
     not_stated: int = M.EDUCATION_NOT_STATED,
+    pre_aggregated: bool = False,
 ) -> DataFrame:
     """All four report sections for every non-null year of ``wide``, in one aggregate.
 
-    Returns the report columns plus ``_code`` (the education code of section 3
-    rows), ranked within year and section.
+    ``wide`` holds wide rows, or, with ``pre_aggregated``, partial-metric
+    cells keyed by (year, state, gender, education code, label) such as a
+    streaming state keeps.  Returns the report columns plus ``_code`` (the
+    education code of section 3 rows), ranked within year and section.
     """
     keys = ["year", "state", "gender", "education_level_code", "mother_education_level"]
     agg = (
@@ -149,7 +154,7 @@ def section_rows(
              ["year", "education_level_code", "mother_education_level"], ["year"]],
             *keys,
         )
-        .agg(*partial_aggs(), F.grouping_id().alias("_gid"))
+        .agg(*(merge_aggs() if pre_aggregated else partial_aggs()), F.grouping_id().alias("_gid"))
     )
     section = F.coalesce(*[F.when(F.col("_gid") == g, F.lit(s)) for g, s in _GID_SECTION.items()])
     member = (
@@ -182,13 +187,14 @@ def report_from_wide(
     years: DataFrame | None = None,
     threshold: int = M.STATE_BIRTHS_THRESHOLD,
     not_stated: int = M.EDUCATION_NOT_STATED,
+    pre_aggregated: bool = False,
 ) -> DataFrame:
-    """The consolidated report over wide rows.
+    """The consolidated report over wide rows (or partial-metric cells).
 
     When ``years`` (a one-column DataFrame of report years) is given, each of
     those years without rows still gets a section-4 total of null metrics.
     """
-    rows = _finish(section_rows(wide, threshold, not_stated),
+    rows = _finish(section_rows(wide, threshold, not_stated, pre_aggregated),
                    ["year", "section", "position", "member"])
     if years is not None:
         present = rows.filter(F.col("section") == M.SECTION_TOTAL).select("year")
@@ -228,6 +234,18 @@ def report_years_with_data(star: Star, n=M.DEFAULT_REPORT_YEARS, **kw) -> DataFr
     return consolidated_report(star, n, keep_empty_years=False, **kw)
 
 
+REPORT_CELL_KEYS = ["year", "state", "gender", "education_level_code", "mother_education_level"]
+
+
+def report_cells(wide: DataFrame) -> DataFrame:
+    """Partial metrics per report cell (year, state, gender, code, label).
+
+    Every section of the report is a roll-up of these cells, so they are the
+    state to keep when rows arrive over time.
+    """
+    return wide.groupBy(*REPORT_CELL_KEYS).agg(*partial_aggs())
+
+
 def feed_consolidated_report(feed: DataFrame, **kw) -> DataFrame:
     """The report computed straight over delivered wide rows, every non-null year.
 
