@@ -51,8 +51,7 @@ def mid_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(_data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(_data_root(), "odd")) else os.path.join(_data_root(), "odd")
+    return os.path.join(_data_root(), "odd")
 
 
 @pytest.fixture()

@@ -121,3 +121,105 @@ def load_in_order(deliveries: list[tuple], star: Star) -> dict:
             ns, ny, ne = apply(rows, star)
             out[batch] = (True, len(rows), len(rows), ns, ny, ne, [])
     return out
+
+
+# --------------------------------------------------------------------------- landed CSV files
+
+def split_csv_line(line: str) -> list:
+    """Character-by-character CSV split: quoted fields, doubled quotes, null for empty."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j, buf = i + 1, []
+            while j < n:
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        buf.append('"')
+                        j += 2
+                        continue
+                    break
+                buf.append(line[j])
+                j += 1
+            fields.append("".join(buf))
+            j += 1
+            while j < n and line[j] != ",":
+                j += 1
+            i = j
+        else:
+            j = line.find(",", i)
+            j = n if j < 0 else j
+            fields.append(line[i:j] if j > i else None)
+            i = j
+        if i >= n:
+            break
+        i += 1
+        if i == n:
+            fields.append(None)
+            break
+    return fields
+
+
+def _int(v):
+    import re
+    if not re.fullmatch(r" *[+-]?[0-9]+ *", v):
+        return None
+    x = int(v.strip())
+    return x if -2**31 <= x < 2**31 else None
+
+
+def _dec(v, limit):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+    if not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *", v):
+        return None
+    x = Decimal(v.strip()).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+    return x if abs(x) < limit else None
+
+
+TEXT = {"state": 50, "state_abbreviation": 2, "gender": 1, "mother_education_level": 255}
+WIDE = ["state", "state_abbreviation", "year", "gender", "mother_education_level",
+        "education_level_code", "births", "mother_average_age", "average_birth_weight"]
+
+
+def type_row(fields: list):
+    """(typed dict, ok) for the first nine fields of a data line."""
+    out, ok = {}, len(fields) == 9
+    for i, name in enumerate(WIDE):
+        v = fields[i] if i < len(fields) else None
+        if v is None:
+            out[name] = None
+            continue
+        if name in TEXT:
+            if len(v.rstrip(" ")) > TEXT[name]:
+                ok = False
+            out[name] = v[:TEXT[name]]
+        elif name in ("year", "education_level_code", "births"):
+            out[name] = _int(v)
+            ok = ok and out[name] is not None
+        else:
+            out[name] = _dec(v, 100 if name == "mother_average_age" else 10000)
+            ok = ok and out[name] is not None
+    return out, ok
+
+
+def import_files_in_order(files: dict, star: Star) -> dict:
+    """``files``: name -> (landed_at, [(line_no, line)]).  Returns name -> (accepted, data_rows)."""
+    out = {}
+    for name, (landed, lines) in sorted(files.items(), key=lambda kv: (kv[1][0], kv[0])):
+        rows, ok = [], True
+        for no, line in sorted(lines):
+            if no == 1:
+                continue
+            if line.endswith("\r"):
+                line = line[:-1]
+            if line == "":
+                continue
+            typed, good = type_row(split_csv_line(line))
+            ok = ok and good
+            rows.append(typed)
+        if ok and not rules_for(rows, star):
+            apply(rows, star)
+            out[name] = (True, len(rows))
+        else:
+            out[name] = (False, len(rows))
+    return out
