@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vitalstar import model as M
 from vitalstar.functions.columns import decode_gender
 from vitalstar.functions.metrics import (
-    PARTIAL_COLUMNS, finish_metrics, merge_aggs, null_metrics, partial_aggs,
+    PARTIAL_COLUMNS, finish_metrics, merge_aggs, partial_aggs,
 )
 from vitalstar.sources.tables import Star
 
@@ -138,23 +138,36 @@ def section_rows(
     threshold: int = M.STATE_BIRTHS_THRESHOLD,
     not_stated: int = M.EDUCATION_NOT_STATED,
     pre_aggregated: bool = False,
+    years: DataFrame | None = None,
 ) -> DataFrame:
     """All four report sections for every non-null year of ``wide``, in one aggregate.
 
     ``wide`` holds wide rows, or, with ``pre_aggregated``, partial-metric
     cells keyed by (year, state, gender, education code, label) such as a
-    streaming state keeps.  Returns the report columns plus ``_code`` (the
-    education code of section 3 rows), ranked within year and section.
+    streaming state keeps.  When ``years`` (one column ``year``) is given,
+    each of those years gets a total row even without data: one placeholder
+    row per year joins the same aggregate (so the facts are still scanned
+    once) and only counts towards section 4, where its null metrics change
+    nothing.  Returns the report columns plus ``_code`` (the education code
+    of section 3 rows), ranked within year and section.
     """
     keys = ["year", "state", "gender", "education_level_code", "mother_education_level"]
+    data = wide.filter(F.col("year").isNotNull()).withColumn("_real", F.lit(1))
+    if years is not None:
+        pads = years.select(
+            F.col("year").cast(wide.schema["year"].dataType).alias("year"),
+            *[F.lit(None).cast(wide.schema[c].dataType).alias(c) for c in wide.columns if c != "year"],
+            F.lit(None).cast("int").alias("_real"),
+        )
+        data = data.unionByName(pads)
     agg = (
-        wide.filter(F.col("year").isNotNull())
-        .groupingSets(
+        data.groupingSets(
             [["year", "state"], ["year", "gender"],
              ["year", "education_level_code", "mother_education_level"], ["year"]],
             *keys,
         )
-        .agg(*(merge_aggs() if pre_aggregated else partial_aggs()), F.grouping_id().alias("_gid"))
+        .agg(*(merge_aggs() if pre_aggregated else partial_aggs()),
+             F.count("_real").alias("_real_rows"), F.grouping_id().alias("_gid"))
     )
     section = F.coalesce(*[F.when(F.col("_gid") == g, F.lit(s)) for g, s in _GID_SECTION.items()])
     member = (
@@ -167,11 +180,13 @@ def section_rows(
         section.cast("int").alias("section"),
         member.alias("member"),
         F.when(section == M.SECTION_EDUCATION, F.col("education_level_code")).alias("_code"),
+        "_real_rows",
         *[c for c in agg.columns if c.startswith("p_")],
     )
     keep = (
         ((F.col("section") == M.SECTION_STATE) & (F.col("p_births") > F.lit(threshold)))
-        | F.col("section").isin(M.SECTION_GENDER, M.SECTION_TOTAL)
+        | ((F.col("section") == M.SECTION_GENDER) & (F.col("_real_rows") > 0))
+        | (F.col("section") == M.SECTION_TOTAL)
         | ((F.col("section") == M.SECTION_EDUCATION) & F.col("_code").isNotNull()
            & (F.col("_code") != F.lit(not_stated)))
     )
@@ -194,15 +209,8 @@ def report_from_wide(
     When ``years`` (a one-column DataFrame of report years) is given, each of
     those years without rows still gets a section-4 total of null metrics.
     """
-    rows = _finish(section_rows(wide, threshold, not_stated, pre_aggregated),
+    rows = _finish(section_rows(wide, threshold, not_stated, pre_aggregated, years),
                    ["year", "section", "position", "member"])
-    if years is not None:
-        present = rows.filter(F.col("section") == M.SECTION_TOTAL).select("year")
-        empty = years.select(F.col("year").cast("int")).join(present, "year", "left_anti").select(
-            "year", F.lit(M.SECTION_TOTAL).alias("section"), F.lit(1).alias("position"),
-            F.lit(None).cast("string").alias("member"), *null_metrics(),
-        )
-        rows = rows.unionByName(empty)
     return rows.select(*M.REPORT_COLUMNS)
 
 
