@@ -79,10 +79,12 @@ def member_pair_flags(rows: DataFrame, batch: list[str], code: str, name: str,
     pairs = rows.groupBy(*batch, code, name).agg(F.count(F.lit(1)).alias("_pair_rows"))
     by_code = Window.partitionBy(*batch, code)
     by_name = Window.partitionBy(*batch, name)
+    # Pairs are distinct, so counting non-null names per code (and codes per
+    # name) counts distinct values without holding them.
     pairs = (
         pairs
-        .withColumn("_names_in_batch", F.size(F.collect_set(name).over(by_code)))
-        .withColumn("_codes_in_batch", F.size(F.collect_set(code).over(by_name)))
+        .withColumn("_names_in_batch", F.count(name).over(by_code))
+        .withColumn("_codes_in_batch", F.count(code).over(by_name))
     )
     stored = _stored_by_code(dim, code, name).withColumnRenamed(code, "_sc")
     held = _stored_by_name(dim, code, name)
