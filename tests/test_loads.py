@@ -48,13 +48,20 @@ def test_load_in_order_matches_sequential_loader(spark, request, scratch, folder
     assert {r.batch_id for r in q.select("batch_id").distinct().collect()} == rejected
 
 
-def test_load_resumes_after_a_stop(spark, small_dir, scratch):
-    star, feed = read_star(spark, small_dir), read_feed(spark, small_dir)
+@pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
+def test_load_resumes_after_each_stop(spark, request, scratch, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    star, feed = read_star(spark, folder), read_feed(spark, folder)
     rows = feed.select("batch_id", "arrived_at", *M.WIDE_COLUMNS)
-    # Stop after the first round, then run again on the same folder.
-    with pytest.raises(LoadStopped):
-        ordered_load(rows, "batch_id", "arrived_at", star, scratch, max_rounds=1)
-    resumed = ordered_load(rows, "batch_id", "arrived_at", star, scratch)
+    # Stop after every round and run again on the same folder until done.
+    stops = 0
+    while True:
+        try:
+            resumed = ordered_load(rows, "batch_id", "arrived_at", star, scratch, max_rounds=stops)
+            break
+        except LoadStopped:
+            stops += 1
+    assert stops >= 1
     fresh = ordered_load(rows, "batch_id", "arrived_at", star, scratch + "-fresh")
     key = ["batch", "accepted"]
     assert sorted(resumed.decisions.select(*key).collect()) == sorted(fresh.decisions.select(*key).collect())
