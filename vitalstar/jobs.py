@@ -239,7 +239,8 @@ def resubmitted_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_file_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file and broken import rule: offending data rows (each file alone)."""
-    return L.file_rule_counts(read_csv_lines(spark, folder), read_star(spark, folder))
+    out = work_folder(spark, "check_file_violations")
+    return L.file_rule_counts(read_csv_lines(spark, folder), read_star(spark, folder), out)
 
 
 def import_csv_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
