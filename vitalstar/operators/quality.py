@@ -119,7 +119,12 @@ def fact_key_flags(rows: DataFrame, batch: list[str], facts: DataFrame) -> DataF
         rows.filter(_and([F.col(k).isNotNull() for k in M.FACT_KEY]))
         .groupBy(*batch, *M.FACT_KEY).agg(F.count(F.lit(1)).alias("rows"))
     )
-    stored = facts.select(*M.FACT_KEY).distinct().withColumn("stored", F.lit(True))
+    # Only stored facts whose key is delivered matter: the semi-join lets a
+    # small delivery probe a large fact table without shuffling all of it.
+    stored = (
+        facts.select(*M.FACT_KEY).join(keys.select(*M.FACT_KEY), M.FACT_KEY, "left_semi")
+        .distinct().withColumn("stored", F.lit(True))
+    )
     return (
         keys.join(stored, M.FACT_KEY, "left")
         .withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))
