@@ -35,6 +35,7 @@ CHECKS = [
     (jobs.year_arrival_profile, S.YEAR_ARRIVAL_PROFILE_SQL),
     (jobs.decode_gender, S.DECODE_GENDER_SQL),
     (jobs.leap_year, S.LEAP_YEAR_SQL),
+    (jobs.star_cell_coverage, S.STAR_CELL_COVERAGE_SQL),
 ]
 
 

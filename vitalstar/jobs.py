@@ -378,3 +378,9 @@ def consolidated_report_text(spark: SparkSession, folder: str, n=M.DEFAULT_REPOR
     lines = RT.report_text(spark.read.parquet(f"{out}/report"))
     RT.write_text(lines, f"{out}/text")
     return lines
+
+
+def star_cell_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored year: present and missing (area, education level, gender) cells."""
+    star = read_star(spark, folder)
+    return P.cell_coverage(R.star_view(star), star.year)

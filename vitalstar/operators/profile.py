@@ -88,3 +88,29 @@ def gender_labels(feed: DataFrame) -> DataFrame:
 def year_leap_flags(feed: DataFrame) -> DataFrame:
     """Each distinct year value (null included) with its Gregorian leap flag."""
     return feed.select("year").distinct().select(F.col("year").cast("int"), leap_year("year").alias("leap"))
+
+
+def cell_coverage(view: DataFrame, years: DataFrame) -> DataFrame:
+    """Per stored year: how complete its grid of (area, education level, gender) cells is.
+
+    ``view`` is the wide view of the star.  Expected cells are the areas,
+    education levels and genders present that year multiplied together;
+    missing cells are expected minus the cells that have a fact.  Years
+    without facts report zeros.  One aggregate per year, partial first, so a
+    large year costs no more than a small one.
+    """
+    per_year = view.groupBy("year").agg(
+        F.countDistinct("state_abbreviation").alias("states"),
+        F.countDistinct("education_level_code").alias("education_levels"),
+        F.countDistinct("gender").alias("genders"),
+        F.countDistinct("state_abbreviation", "education_level_code", "gender").alias("cells"),
+    )
+    out = years.select(F.col("year").cast("int")).join(per_year, "year", "left").fillna(
+        0, ["states", "education_levels", "genders", "cells"])
+    expected = F.col("states") * F.col("education_levels") * F.col("genders")
+    return out.select(
+        "year", F.col("states").cast("bigint"), F.col("education_levels").cast("bigint"),
+        F.col("genders").cast("bigint"), F.col("cells").cast("bigint"),
+        expected.cast("bigint").alias("expected_cells"),
+        (expected - F.col("cells")).cast("bigint").alias("missing_cells"),
+    )

@@ -312,3 +312,26 @@ SELECT DISTINCT year::INT AS year, (year % 4 = 0 AND year % 100 <> 0) OR year %
 SQL_LEAP_YEAR_SQL = """
 SELECT year::INT AS year, leap, (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 AS is_leap FROM star_year
 """
+
+STAR_CELL_COVERAGE_SQL = """
+WITH v AS (
+    SELECT y.year, f.state_abbreviation, f.education_level_code, f.gender
+    FROM star_births f
+    JOIN star_state s ON f.state_abbreviation = s.state_abbreviation
+    JOIN star_year y ON f.year = y.year
+    JOIN star_education e ON f.education_level_code = e.education_level_code
+),
+p AS (
+    SELECT year, count(DISTINCT state_abbreviation) AS states, count(DISTINCT education_level_code) AS levels,
+           count(DISTINCT gender) AS genders,
+           count(DISTINCT (state_abbreviation, education_level_code, gender)) AS cells
+    FROM v GROUP BY year
+)
+SELECT y.year::INT AS year, coalesce(p.states, 0)::BIGINT AS states,
+       coalesce(p.levels, 0)::BIGINT AS education_levels, coalesce(p.genders, 0)::BIGINT AS genders,
+       coalesce(p.cells, 0)::BIGINT AS cells,
+       (coalesce(p.states, 0) * coalesce(p.levels, 0) * coalesce(p.genders, 0))::BIGINT AS expected_cells,
+       (coalesce(p.states, 0) * coalesce(p.levels, 0) * coalesce(p.genders, 0) - coalesce(p.cells, 0))::BIGINT
+           AS missing_cells
+FROM star_year y LEFT JOIN p USING (year)
+"""
