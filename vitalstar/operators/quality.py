@@ -188,6 +188,71 @@ def batch_violations(rows: DataFrame, batch: list[str], state_dim: DataFrame,
     )
 
 
+def batch_rules_broken(rows: DataFrame, batch: list[str], state_dim: DataFrame,
+                       education_dim: DataFrame, facts: DataFrame,
+                       defer_new_code_names: bool = False) -> DataFrame:
+    """Per batch: the sorted list of load rules it breaks (empty when clean).
+
+    Only which rules are broken is needed here, not how many rows break
+    them, so nothing is joined back to the rows: row-level rules (nulls,
+    gender domain, lengths) are one aggregate over the rows, and the name,
+    label, uniqueness and key rules are aggregates over the small pair and
+    key tables.  With ``defer_new_code_names`` a null name or label whose
+    code is new and unnamed in the batch is not counted (an in-order load
+    decides it later against the deliveries accepted before).
+    """
+    hard = F.lit(False)
+    for c in HARD_NOT_NULL:
+        hard = hard | F.col(c).isNull()
+    length = F.lit(False)
+    for c in ("state", "state_abbreviation", "mother_education_level"):
+        length = length | F.coalesce(over_length(F.col(c), M.TEXT_LIMITS[c]), F.lit(False))
+    domain = F.col("gender").isNotNull() & ~F.col("gender").isin(*M.GENDER_CODES)
+    per_row = rows.groupBy(*batch).agg(
+        F.max(hard.cast("int")).alias("not_null"),
+        F.max(domain.cast("int")).alias("domain"),
+        F.max(length.cast("int")).alias("length"),
+    )
+    s = member_pair_flags(rows, batch, "state_abbreviation", "state", state_dim, "state_name")
+    e = member_pair_flags(rows, batch, "education_level_code", "mother_education_level",
+                          education_dim, "education_label")
+    nn_s, nn_e = F.col("nn_state"), F.col("nn_mother_education_level")
+    if defer_new_code_names:
+        # Keep only nulls that can never be excused: those of a null code.
+        nn_s = nn_s & F.col("state_abbreviation").isNull()
+        nn_e = nn_e & F.col("education_level_code").isNull()
+    per_state = s.groupBy(*batch).agg(
+        F.max(nn_s.cast("int")).alias("nn_s"),
+        F.max(F.col("state_name").cast("int")).alias("state_name"),
+        F.max(F.col("uniq_state").cast("int")).alias("uniq_s"),
+    )
+    per_edu = e.groupBy(*batch).agg(
+        F.max(nn_e.cast("int")).alias("nn_e"),
+        F.max(F.col("education_label").cast("int")).alias("education_label"),
+        F.max(F.col("uniq_mother_education_level").cast("int")).alias("uniq_e"),
+    )
+    per_key = (
+        fact_key_flags(rows, batch, facts)
+        .groupBy(*batch).agg(F.max(((F.col("rows") > 1) | F.col("stored")).cast("int")).alias("primary_key"))
+    )
+    j = per_row.join(per_state, batch, "left").join(per_edu, batch, "left").join(per_key, batch, "left")
+
+    def on(c: Column) -> Column:
+        return F.coalesce(c, F.lit(0)) == 1
+
+    present = {
+        "not_null": on(F.col("not_null")) | on(F.col("nn_s")) | on(F.col("nn_e")),
+        "domain": on(F.col("domain")),
+        "length": on(F.col("length")),
+        "primary_key": on(F.col("primary_key")),
+        "state_name": on(F.col("state_name")),
+        "education_label": on(F.col("education_label")),
+        "unique": on(F.col("uniq_s")) | on(F.col("uniq_e")),
+    }
+    return j.select(*batch, F.array_compact(F.array(
+        *[F.when(present[r], F.lit(r)) for r in RULES])).alias("rules"))
+
+
 # --------------------------------------------------------------------------- single-rule reports
 
 def not_null_counts(rows: DataFrame, batch: list[str], state_dim: DataFrame,
