@@ -201,8 +201,8 @@ def quarantine_invalid_batches(spark: SparkSession, folder: str, out: str | None
     star = read_star(spark, folder)
     feed = read_feed(spark, folder)
     rules = (
-        Q.batch_violations(_wide_feed(spark, folder), ["batch_id"], star.state, star.education, star.births)
-        .groupBy("batch_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
+        Q.batch_rules_broken(_wide_feed(spark, folder), ["batch_id"], star.state, star.education, star.births)
+        .filter(F.size("rules") > 0)
     )
     feed.join(rules, "batch_id", "left_anti").write.mode("overwrite").parquet(f"{out}/clean")
     feed.join(rules, "batch_id").select(*feed.columns, "rules").write.mode("overwrite").parquet(
@@ -255,8 +255,8 @@ def import_csv_files(spark: SparkSession, folder: str, out: str | None = None) -
 def _first_clean_batch(spark: SparkSession, folder: str):
     star = read_star(spark, folder)
     feed = _wide_feed(spark, folder)
-    bad = Q.batch_violations(feed, ["batch_id"], star.state, star.education, star.births).select("batch_id")
-    return feed.select("batch_id").join(bad, "batch_id", "left_anti").agg(F.min("batch_id")).first()[0]
+    rules = Q.batch_rules_broken(feed, ["batch_id"], star.state, star.education, star.births)
+    return rules.filter(F.size("rules") == 0).agg(F.min("batch_id")).first()[0]
 
 
 def load_feed_batch(spark: SparkSession, folder: str, batch_id=None, out: str | None = None) -> DataFrame:

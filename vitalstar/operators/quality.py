@@ -249,8 +249,8 @@ def batch_rules_broken(rows: DataFrame, batch: list[str], state_dim: DataFrame,
         "education_label": on(F.col("education_label")),
         "unique": on(F.col("uniq_s")) | on(F.col("uniq_e")),
     }
-    return j.select(*batch, F.array_compact(F.array(
-        *[F.when(present[r], F.lit(r)) for r in RULES])).alias("rules"))
+    return j.select(*batch, F.array_sort(F.array_compact(F.array(
+        *[F.when(present[r], F.lit(r)) for r in RULES]))).alias("rules"))
 
 
 # --------------------------------------------------------------------------- single-rule reports
