@@ -33,23 +33,27 @@ class Star:
         self.facts = [tuple(f) for f in facts]
 
 
-def rules_for(rows: list[dict], star: Star) -> set[str]:
-    """The load rules a delivery breaks against ``star``."""
+def rules_for(rows: list[dict], star: Star, names=None, labels=None, codes_by_name=None,
+              codes_by_label=None, keys=None) -> set[str]:
+    """The load rules a delivery breaks against ``star``.
+
+    The per-delivery lookups are built from ``rows`` unless given (to judge
+    some rows within a larger delivery).
+    """
     rules = set()
-    names = defaultdict(set)
-    labels = defaultdict(set)
-    codes_by_name = defaultdict(set)
-    codes_by_label = defaultdict(set)
-    for r in rows:
-        a, s = r["state_abbreviation"], r["state"]
-        c, lab = r["education_level_code"], r["mother_education_level"]
-        if a is not None and s is not None:
-            names[a].add(s)
-            codes_by_name[s].add(a)
-        if c is not None and lab is not None:
-            labels[c].add(lab)
-            codes_by_label[lab].add(c)
-    keys = Counter(tuple(r[k] for k in KEY) for r in rows if all(r[k] is not None for k in KEY))
+    if names is None:
+        names, labels = defaultdict(set), defaultdict(set)
+        codes_by_name, codes_by_label = defaultdict(set), defaultdict(set)
+        for r in rows:
+            a, s = r["state_abbreviation"], r["state"]
+            c, lab = r["education_level_code"], r["mother_education_level"]
+            if a is not None and s is not None:
+                names[a].add(s)
+                codes_by_name[s].add(a)
+            if c is not None and lab is not None:
+                labels[c].add(lab)
+                codes_by_label[lab].add(c)
+        keys = Counter(tuple(r[k] for k in KEY) for r in rows if all(r[k] is not None for k in KEY))
     for r in rows:
         a, s = r["state_abbreviation"], r["state"]
         c, lab = r["education_level_code"], r["mother_education_level"]
@@ -223,3 +227,27 @@ def import_files_in_order(files: dict, star: Star) -> dict:
         else:
             out[name] = (False, len(rows))
     return out
+
+
+def rule_counts(rows: list[dict], star: Star) -> dict:
+    """Rows breaking each load rule within one delivery, judged against ``star``."""
+    counts = Counter()
+    for r in rows:
+        for rule in rules_for_row(r, rows, star):
+            counts[rule] += 1
+    return dict(counts)
+
+
+def rules_for_row(row: dict, rows: list[dict], star: Star) -> set[str]:
+    """The load rules one row breaks, judged with the rest of its delivery."""
+    names, labels = defaultdict(set), defaultdict(set)
+    codes_by_name, codes_by_label = defaultdict(set), defaultdict(set)
+    for r in rows:
+        if r["state_abbreviation"] is not None and r["state"] is not None:
+            names[r["state_abbreviation"]].add(r["state"])
+            codes_by_name[r["state"]].add(r["state_abbreviation"])
+        if r["education_level_code"] is not None and r["mother_education_level"] is not None:
+            labels[r["education_level_code"]].add(r["mother_education_level"])
+            codes_by_label[r["mother_education_level"]].add(r["education_level_code"])
+    keys = Counter(tuple(r[k] for k in KEY) for r in rows if all(r[k] is not None for k in KEY))
+    return rules_for([row], star, names, labels, codes_by_name, codes_by_label, keys)

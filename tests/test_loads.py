@@ -99,3 +99,35 @@ def test_import_files_matches_sequential_loader(spark, small_dir, scratch):
     got = {r.source_file: (r.accepted, r.data_rows) for r in report.collect()}
     assert got == want
     assert result.star.births.count() == len(py.facts)
+
+
+def test_file_rule_counts_match_plain_python(spark, small_dir, scratch):
+    lines, star = read_csv_lines(spark, small_dir), read_star(spark, small_dir)
+    files = defaultdict(list)
+    for r in lines.collect():
+        files[r.source_file].append((r.line_no, r.line))
+    py = _python_star(star)
+    want = {}
+    for name, entries in files.items():
+        typed_rows, ragged, bad = [], 0, 0
+        for no, line in sorted(entries):
+            if no == 1:
+                continue
+            line = line[:-1] if line.endswith("\r") else line
+            if not line:
+                continue
+            fields = SQ.split_csv_line(line)
+            typed, ok = SQ.type_row(fields)
+            ragged += len(fields) != 9
+            bad += (not ok) and any(
+                v is not None and not SQ.type_row([None] * i + [v] + [None] * (8 - i))[1]
+                for i, v in enumerate(fields[:9]))
+            if ok:
+                typed_rows.append(typed)
+        counts = SQ.rule_counts(typed_rows, py)
+        counts.update({"field_count": ragged, "types": bad})
+        for rule, n in counts.items():
+            if n:
+                want[(name, rule)] = n
+    got = {(r.source_file, r.rule): r.violations for r in L.file_rule_counts(lines, star, scratch).collect()}
+    assert got == want
