@@ -10,7 +10,7 @@ good, which replaces the demand that every rule must pass.
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstar.llm.common import staged, unused_name, utf8
+from vitalstar.llm.common import staged, utf8
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -89,14 +89,10 @@ def measures(text: str | None) -> tuple[int, ...]:
     )
 
 
-def measured(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id`` and the measures of its whole text; null has no words."""
-
-    @F.pandas_udf(MEASURES)
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measures(t) for t in texts], columns=[m.split()[0] for m in MEASURES.split(", ")])
-
-    return docs.select(F.col(doc_id).alias("doc_id"), measure(F.col(text)).alias("m")).select("doc_id", "m.*")
+@F.pandas_udf(MEASURES)
+def measure(texts: pd.Series) -> pd.DataFrame:
+    """The measures of each whole text; null has no words."""
+    return pd.DataFrame([measures(t) for t in texts], columns=[m.split()[0] for m in MEASURES.split(", ")])
 
 
 @dataclass(frozen=True)
@@ -153,8 +149,39 @@ def vote_model(votes: DataFrame, names: list[str]) -> VoteModel:
     return fit_votes(patterns, np.array([r["count"] for r in rows], dtype=float))
 
 
-def quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_probability: float = 0.5,
-            min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+@dataclass(frozen=True)
+class Verdict:
+    """What decides on a document: the rules, their fitted accuracies and the hard limits."""
+
+    rules: tuple[Rule, ...] = RULES
+    min_probability: float = 0.5
+    min_words: int = 20
+    max_repeat_percent: int = 30
+    model: VoteModel | None = None
+
+    def votes(self, measured: DataFrame) -> DataFrame:
+        """Add ``base_failed`` and each rule's vote.  Texts without words have no ratios; every rule abstains."""
+        failed = (F.col("n_words") < self.min_words) | (
+            100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words"))
+        return measured.select("*", failed.alias("base_failed"), *[
+            F.when(F.col("n_words") > 0, r.vote()).otherwise(0).alias(f"vote_{r.name}") for r in self.rules])
+
+    def fit(self, measured: DataFrame) -> "Verdict":
+        """Estimate the rules' accuracies on all documents that do not fail outright.
+
+        Those need no verdict, and their kind of fault would hide the others.
+        """
+        voted = self.votes(measured).filter(~F.col("base_failed"))
+        return replace(self, model=vote_model(voted, [f"vote_{r.name}" for r in self.rules]))
+
+    def apply(self, measured: DataFrame) -> DataFrame:
+        """Add votes, ``probability`` and ``kept``."""
+        scored = self.votes(measured).withColumn(
+            "probability", self.model.probability([F.col(f"vote_{r.name}") for r in self.rules]))
+        return scored.withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= self.min_probability))
+
+
+def quality(docs: DataFrame, verdict: Verdict = Verdict()) -> DataFrame:
     """Per document: its measures, the hard failures, the votes' posterior and the verdict.
 
     ``base_failed`` is set for fewer than ``min_words`` words or more than
@@ -162,22 +189,18 @@ def quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_probability: f
     a ``probability`` of at least ``min_probability``.  Null and empty texts
     have no words and fail.
     """
-    found = staged(measured(docs), "quality-measures")
-    names = [f"vote_{r.name}" for r in rules]
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    # Texts without words have no ratios; every rule abstains on them.
-    voted = found.select("*", failed.alias("base_failed"), *[
-        F.when(F.col("n_words") > 0, r.vote()).otherwise(0).alias(n) for r, n in zip(rules, names)])
-    # Documents that fail outright need no verdict, and their kind of fault would hide the others.
-    model = vote_model(voted.filter(~F.col("base_failed")), names)
-    scored = voted.withColumn("probability", model.probability([F.col(n) for n in names]))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= min_probability)).select(
+    found = staged(docs.select("doc_id", measure("text").alias("m")).select("doc_id", "m.*"), "quality-measures")
+    return verdict.fit(found).apply(found).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "probability", *names)
+        "probability", *[f"vote_{r.name}" for r in verdict.rules])
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass; rows and columns are otherwise unchanged.  Rows with a null id are rejected."""
-    good = unused_name(docs, "good_id")
-    passed = quality(docs).filter("kept").select(F.col("doc_id").alias(good)).distinct()
-    return docs.join(passed, F.col("doc_id") == F.col(good), "left_semi")
+def keep_good(docs: DataFrame, verdict: Verdict = Verdict()) -> DataFrame:
+    """The documents that pass; rows and columns are otherwise unchanged.
+
+    Texts are measured a second time for the decision, where they lie, which
+    costs less than moving them all to meet a table of verdicts.
+    """
+    fitted = verdict.fit(staged(docs.select(measure("text").alias("m")).select("m.*"), "quality-measures"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), measure("text").alias("m"))
+    return fitted.apply(whole.select("document", "m.*")).filter("kept").select("document.*")
