@@ -89,10 +89,14 @@ def measures(text: str | None) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(MEASURES)
-def measure(texts: pd.Series) -> pd.DataFrame:
-    """The measures of each whole text; null has no words."""
-    return pd.DataFrame([measures(t) for t in texts], columns=[m.split()[0] for m in MEASURES.split(", ")])
+def measure(text: str) -> Column:
+    """The measures of each whole text of a column, as a struct; null has no words."""
+
+    @F.pandas_udf(MEASURES)
+    def measured(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([measures(t) for t in texts], columns=[m.split()[0] for m in MEASURES.split(", ")])
+
+    return measured(F.col(text))
 
 
 @dataclass(frozen=True)
