@@ -163,7 +163,8 @@ def without_lines(text: str | None, dropped: bytes | None) -> str | None:
 
 def _with_bitmaps(docs: DataFrame, bitmaps: DataFrame, doc_id: str) -> tuple[DataFrame, str]:
     doc, dropped = unused_name(docs, "bitmap_doc"), unused_name(docs, "bitmap")
-    named = bitmaps.select(F.col("doc").alias(doc), F.col("dropped").alias(dropped))
+    # Bitmaps grow with the documents, so they are never broadcast.
+    named = bitmaps.select(F.col("doc").alias(doc), F.col("dropped").alias(dropped)).hint("merge")
     return docs.join(named, F.col(doc_id) == F.col(doc), "left").drop(doc), dropped
 
 

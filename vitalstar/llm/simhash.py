@@ -178,4 +178,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     groups = near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
     dropped = unused_name(docs, "dropped_id")
     copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(dropped)).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col(dropped), "left_anti")
+    # The copies grow with the documents, so they are never broadcast.
+    return docs.join(copies.hint("merge"), F.col("doc_id") == F.col(dropped), "left_anti")
