@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vitalstar import model as M
 from vitalstar.plans import loads as L
 from vitalstar.plans.ordered_load import LoadStopped, ordered_load
+from vitalstar.sources.star_store import open_star
 from vitalstar.sources.tables import read_csv_lines, read_feed, read_star
 
 
@@ -42,8 +43,10 @@ def test_load_in_order_matches_sequential_loader(spark, request, scratch, folder
     assert sorted(tuple(r) for r in fin.education.collect()) == sorted(py.edu.items())
     assert sorted(tuple(r) for r in fin.year.collect()) == sorted(py.years.items())
     assert fin.births.count() == len(py.facts)
+    assert {r.batch: set(r.rules) for r in result.decisions.filter("not accepted").collect()} == {
+        str(b): set(o[6]) for b, o in want.items() if not o[0]}
     # Rejected batches land in quarantine with their rules.
-    q = spark.read.parquet(f"{scratch}/quarantine")
+    q = spark.read.parquet(f"{result.folder}/quarantine")
     rejected = {b for b, o in want.items() if not o[0]}
     assert {r.batch_id for r in q.select("batch_id").distinct().collect()} == rejected
 
@@ -131,3 +134,35 @@ def test_file_rule_counts_match_plain_python(spark, small_dir, scratch):
                 want[(name, rule)] = n
     got = {(r.source_file, r.rule): r.violations for r in L.file_rule_counts(lines, star, scratch).collect()}
     assert got == want
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
+def test_loads_in_two_runs_equal_one_and_reopen(spark, request, scratch, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    star, feed = read_star(spark, folder), read_feed(spark, folder)
+    order = sorted((r.at, r.batch_id) for r in feed.groupBy("batch_id").agg(F.min("arrived_at").alias("at")).collect())
+    half = feed.filter(F.col("batch_id").isin([b for _, b in order[:len(order) // 2]]))
+    once, whole = L.load_feed_in_order(feed, star, f"{scratch}/once")
+    L.load_feed_in_order(half, star, f"{scratch}/twice")
+    twice, _ = L.load_feed_in_order(feed, star, f"{scratch}/twice")
+    again, _ = L.load_feed_in_order(feed, star, f"{scratch}/twice")
+    assert _rows(twice) == _rows(once) == _rows(again)
+    opened = open_star(spark, f"{scratch}/twice")
+    for name, table in whole.star.tables().items():
+        assert _rows(opened.tables()[name]) == _rows(table), name
+
+
+def test_single_batches_add_up_in_one_folder(spark, small_dir, scratch):
+    star, feed = read_star(spark, small_dir), read_feed(spark, small_dir)
+    report, _ = L.load_feed_in_order(feed, star, f"{scratch}/all")
+    good = [r.batch_id for r in report.filter("accepted").orderBy("arrived_at", "batch_id").limit(2).collect()]
+    for batch in good:
+        L.load_feed_batch(feed, star, batch, f"{scratch}/some")
+    added = feed.filter(F.col("batch_id").isin(good)).select(*M.FACT_COLUMNS)
+    assert _rows(open_star(spark, f"{scratch}/some").births) == _rows(star.births.select(*M.FACT_COLUMNS).union(added))
+    with pytest.raises(L.LoadRejected):
+        L.load_feed_batch(feed, star, good[0], f"{scratch}/some")

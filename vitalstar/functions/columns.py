@@ -53,7 +53,7 @@ def code_text(code: Column | str) -> Column:
 
 def rtrim_spaces(value: Column | str) -> Column:
     """Remove trailing spaces only (not tabs or other blanks)."""
-    return F.regexp_replace(_col(value), " +$", "")
+    return F.regexp_replace(_col(value), r" +\z", "")
 
 
 def over_length(value: Column | str, limit: int) -> Column:

@@ -20,6 +20,7 @@ from vitalstar.plans import render as RT
 from vitalstar.plans import sql as SQ
 from vitalstar.session import work_folder
 from vitalstar.sources import csv_lines as C
+from vitalstar.sources.star_store import open_star
 from vitalstar.sources.tables import read_csv_lines, read_feed, read_star
 
 
@@ -89,11 +90,13 @@ def first_n_years(spark: SparkSession, folder: str, n=M.DEFAULT_REPORT_YEARS) ->
     return R.first_n_years(read_star(spark, folder).year, n)
 
 
-def filter_year_range(spark: SparkSession, folder: str, lo=None, hi=None) -> DataFrame:
-    """Stored years in [lo, hi]; by default the whole stored range."""
+def filter_year_range(spark: SparkSession, folder: str, *bounds) -> DataFrame:
+    """Stored years in the inclusive range ``lo, hi``; without bounds the whole stored range.
+
+    A null bound gives no rows.
+    """
     years = read_star(spark, folder).year
-    if lo is None and hi is None:
-        lo, hi = R.year_bounds(years).first()
+    lo, hi = bounds or R.year_bounds(years).first()
     return R.filter_year_range(years, lo, hi)
 
 
@@ -275,6 +278,27 @@ def load_feed_in_order(spark: SparkSession, folder: str, out: str | None = None)
     return report
 
 
+def load_rejection_detail(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load every batch in order; list what each rejected one clashed on and who held it."""
+    out = out or work_folder(spark, "load_rejection_detail")
+    L.load_feed_in_order(read_feed(spark, folder), read_star(spark, folder), out)
+    return L.rejection_detail(spark, out)
+
+
+def load_feed_in_runs(spark: SparkSession, folder: str, runs: int = 2, out: str | None = None) -> DataFrame:
+    """Load the feed in several runs, each into the star the last one left on disk; the star's wide rows.
+
+    The runs cut the time of arrival evenly; batches of one time stay together.
+    """
+    out = out or work_folder(spark, "load_feed_in_runs")
+    feed = read_feed(spark, folder)
+    first, last = feed.agg(F.min(F.unix_micros("arrived_at")), F.max(F.unix_micros("arrived_at"))).first()
+    for i in range(1, runs + 1):
+        until = (last or 0) if i == runs else first + (last - first) * i // runs if last else 0
+        L.load_feed_in_order(feed.filter(F.unix_micros("arrived_at") <= until), read_star(spark, folder), out)
+    return R.star_view(open_star(spark, out))
+
+
 def load_and_report(spark: SparkSession, folder: str, n=None, out: str | None = None) -> DataFrame:
     """Load every batch in order, then report over the resulting star (default: all years)."""
     out = out or work_folder(spark, "load_and_report")

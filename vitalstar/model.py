@@ -125,3 +125,7 @@ REPORT_SCHEMA = T.StructType(
     + list(METRIC_SCHEMA.fields)
 )
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
+
+#: The tables of the star with their schemas.
+STAR_SCHEMAS = {STATE_TABLE: STATE_SCHEMA, YEAR_TABLE: YEAR_SCHEMA, EDUCATION_TABLE: EDUCATION_SCHEMA,
+                FACT_TABLE: FACT_SCHEMA}

@@ -59,12 +59,12 @@ RETURNS TABLE (year INT, section INT, position INT, member STRING, {_METRIC_DECL
 RETURN
 WITH yrs AS (
     SELECT year FROM star_year
-    WHERE year BETWEEN (SELECT min(year) FROM star_year) AND (SELECT min(year) FROM star_year) + n - 1
+    WHERE year BETWEEN (SELECT min(year) FROM star_year) AND (SELECT min(year) FROM star_year) + CAST(n AS BIGINT) - 1
       AND CASE WHEN n IS NULL OR n < 0 THEN raise_error('Invalid number of years') ELSE true END
 ),
 v AS (
     SELECT * FROM {VIEW_NAME}
-    WHERE year BETWEEN (SELECT min(year) FROM star_year) AND (SELECT min(year) FROM star_year) + n - 1
+    WHERE year BETWEEN (SELECT min(year) FROM star_year) AND (SELECT min(year) FROM star_year) + CAST(n AS BIGINT) - 1
 ),
 g AS (
     SELECT year, state, gender, education_level_code, mother_education_level,

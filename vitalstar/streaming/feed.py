@@ -34,14 +34,10 @@ from vitalstar.functions.columns import code_text
 from vitalstar.operators import quality as Q
 from vitalstar.operators import report as R
 from vitalstar.plans import loads as L
-from vitalstar.plans.ordered_load import _exists, _touch
+from vitalstar.sources.star_store import exists, latest_version, open_star, touch
 from vitalstar.sources.tables import Star
 
 
-BATCH_OUTCOME_SCHEMA = ("batch_id bigint, arrived_at timestamp, accepted boolean, wide_rows bigint, "
-                        "facts_added bigint, new_states int, new_years int, new_education_levels int")
-FILE_OUTCOME_SCHEMA = ("source_file string, landed_at timestamp, accepted boolean, data_rows bigint, "
-                       "facts_added bigint")
 MEMBER_SCHEMA = "dimension string, code string, first_arrived_at timestamp, first_batch_id bigint"
 
 
@@ -79,71 +75,40 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     query.awaitTermination()
 
 
-def _epoch_star(spark: SparkSession, base: Star, folder: str, before: int) -> Star:
-    """The star left by all committed epochs before ``before``: base plus their deltas."""
-    star = base
-    for e in _list_epochs(spark, folder):
-        if e >= before:
-            break
-        delta = f"{folder}/epoch={e}/load/delta"
-        if _exists(spark, f"{delta}/_PUBLISHED"):
-            def read(name, df):
-                new = spark.read.schema(df.schema).parquet(f"{delta}/{name}.parquet")
-                return df.unionByName(new.select(*df.columns))
-            star = Star(read(M.STATE_TABLE, star.state), read(M.YEAR_TABLE, star.year),
-                        read(M.EDUCATION_TABLE, star.education), read(M.FACT_TABLE, star.births))
-    return star
-
-
 # --------------------------------------------------------------------------- loads
 
 def stream_feed_load(spark: SparkSession, landing: str, base: Star, work: str) -> DataFrame:
     """Load landed feed batches as they arrive; returns the per-batch outcomes so far.
 
-    Each epoch loads its batches in (arrived_at, batch_id) order against the
-    star left by earlier epochs and writes only its deltas.  The current star
-    is ``current_star(spark, base, work)``.
+    Each epoch loads its batches in (arrived_at, batch_id) order into the star
+    that earlier epochs left in ``<work>/star``.  An epoch that runs again after
+    a failure finds its batches judged and adds nothing twice.
     """
-    epochs = f"{work}/epochs"
-
     def handle(df: DataFrame, epoch_id: int) -> None:
-        folder = f"{epochs}/epoch={epoch_id}"
-        if _exists(spark, f"{folder}/_COMMITTED"):
-            return
-        star = _epoch_star(spark, base, epochs, epoch_id)
-        rows = df.select("batch_id", "arrived_at", *M.WIDE_COLUMNS)
-        L.load_feed_in_order(rows, star, f"{folder}/load")
-        _touch(spark, f"{folder}/_COMMITTED")
+        L.load_feed_in_order(df, base, f"{work}/star")
 
     _run(read_landed(spark, landing, M.FEED_SCHEMA), handle, f"{work}/checkpoint")
-    return _union_epochs(spark, epochs, "load/batches", BATCH_OUTCOME_SCHEMA)
+    return L.of_all_loads(spark, f"{work}/star", "batches", L.BATCH_OUTCOMES)
 
 
 def stream_csv_import(spark: SparkSession, landing: str, base: Star, work: str) -> DataFrame:
     """Import landed CSV files as they arrive, all or nothing per file; per-file outcomes."""
-    epochs = f"{work}/epochs"
-
     def handle(df: DataFrame, epoch_id: int) -> None:
-        folder = f"{epochs}/epoch={epoch_id}"
-        if _exists(spark, f"{folder}/_COMMITTED"):
-            return
-        star = _epoch_star(spark, base, epochs, epoch_id)
-        L.import_csv_files(df, star, f"{folder}/load")
-        _touch(spark, f"{folder}/_COMMITTED")
+        L.import_csv_files(df, base, f"{work}/star")
 
     _run(read_landed(spark, landing, M.CSV_LINES_SCHEMA), handle, f"{work}/checkpoint")
-    return _union_epochs(spark, epochs, "load/files", FILE_OUTCOME_SCHEMA)
+    return L.of_all_loads(spark, f"{work}/star", "files", L.FILE_OUTCOMES)
 
 
 def current_star(spark: SparkSession, base: Star, work: str) -> Star:
-    """The star after every committed epoch of a streaming load in ``work``."""
-    return _epoch_star(spark, base, f"{work}/epochs", 1 << 62)
+    """The star after every finished epoch of a streaming load in ``work``."""
+    return open_star(spark, f"{work}/star") if latest_version(spark, f"{work}/star") else base
 
 
 def _union_epochs(spark: SparkSession, epochs: str, table: str, schema) -> DataFrame:
     """The union of one output table over all committed epochs (empty when none)."""
     paths = [f"{epochs}/epoch={e}/{table}" for e in _list_epochs(spark, epochs)]
-    paths = [p for p in paths if _exists(spark, p)]
+    paths = [p for p in paths if exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -163,11 +128,11 @@ def stream_feed_report(spark: SparkSession, landing: str, work: str) -> DataFram
 
     def handle(df: DataFrame, epoch_id: int) -> None:
         folder = f"{reports}/epoch={epoch_id}"
-        if _exists(spark, f"{folder}/_COMMITTED"):
+        if exists(spark, f"{folder}/_COMMITTED"):
             return
         report = R.report_from_wide(df, pre_aggregated=True)
         report.write.mode("overwrite").parquet(f"{folder}/report")
-        _touch(spark, f"{folder}/_COMMITTED")
+        touch(spark, f"{folder}/_COMMITTED")
 
     _run(cells, handle, f"{work}/checkpoint", output_mode="complete")
     done = _list_epochs(spark, reports)
@@ -184,12 +149,12 @@ def stream_batch_violations(spark: SparkSession, landing: str, base: Star, work:
 
     def handle(df: DataFrame, epoch_id: int) -> None:
         folder = f"{epochs}/epoch={epoch_id}"
-        if _exists(spark, f"{folder}/_COMMITTED"):
+        if exists(spark, f"{folder}/_COMMITTED"):
             return
         rows = df.select("batch_id", *M.WIDE_COLUMNS)
         Q.batch_violations(rows, ["batch_id"], base.state, base.education, base.births) \
             .write.mode("overwrite").parquet(f"{folder}/violations")
-        _touch(spark, f"{folder}/_COMMITTED")
+        touch(spark, f"{folder}/_COMMITTED")
 
     _run(read_landed(spark, landing, M.FEED_SCHEMA), handle, f"{work}/checkpoint")
     return _union_epochs(spark, epochs, "violations", "batch_id bigint, rule string, violations bigint")
@@ -217,12 +182,12 @@ def stream_new_members(spark: SparkSession, landing: str, base: Star, work: str)
 
     def handle(df: DataFrame, epoch_id: int) -> None:
         folder = f"{snapshots}/epoch={epoch_id}"
-        if _exists(spark, f"{folder}/_COMMITTED"):
+        if exists(spark, f"{folder}/_COMMITTED"):
             return
         df.select("dimension", "code", F.col("first.arrived_at").alias("first_arrived_at"),
                   F.col("first.batch_id").alias("first_batch_id")) \
             .write.mode("overwrite").parquet(f"{folder}/members")
-        _touch(spark, f"{folder}/_COMMITTED")
+        touch(spark, f"{folder}/_COMMITTED")
 
     _run(members, handle, f"{work}/checkpoint", output_mode="complete")
     done = _list_epochs(spark, snapshots)
