@@ -20,8 +20,9 @@ from vitalstar.plans import render as RT
 from vitalstar.plans import sql as SQ
 from vitalstar.session import work_folder
 from vitalstar.sources import csv_lines as C
+from vitalstar.sources.csv_files import read_csv_files
 from vitalstar.sources.star_store import open_star
-from vitalstar.sources.tables import read_csv_lines, read_feed, read_star
+from vitalstar.sources.tables import empty_star, read_csv_lines, read_feed, read_star
 
 
 # --------------------------------------------------------------------------- report over the star
@@ -253,6 +254,12 @@ def import_csv_files(spark: SparkSession, folder: str, out: str | None = None) -
     return report
 
 
+def import_csv_path(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Import CSV files from disk into the star kept in ``out``, which starts empty; one row per file."""
+    report, _ = L.import_csv_files(read_csv_files(spark, path), empty_star(spark), out)
+    return report
+
+
 # --------------------------------------------------------------------------- loads
 
 def _first_clean_batch(spark: SparkSession, folder: str):
