@@ -7,6 +7,8 @@ checkpoint folder and return DataFrames read back from what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,7 +201,8 @@ def audit_stored_star(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rows of batches breaking any load rule, with the batch's sorted rules.
 
-    Clean rows go to ``<out>/clean`` and quarantined rows to ``<out>/quarantine``.
+    Clean rows go to ``<out>/clean`` and quarantined rows to ``<out>/quarantine``;
+    folders that exist are an error, never replaced.
     """
     out = out or work_folder(spark, "quarantine")
     star = read_star(spark, folder)
@@ -208,9 +211,8 @@ def quarantine_invalid_batches(spark: SparkSession, folder: str, out: str | None
         Q.batch_rules_broken(_wide_feed(spark, folder), ["batch_id"], star.state, star.education, star.births)
         .filter(F.size("rules") > 0)
     )
-    feed.join(rules, "batch_id", "left_anti").write.mode("overwrite").parquet(f"{out}/clean")
-    feed.join(rules, "batch_id").select(*feed.columns, "rules").write.mode("overwrite").parquet(
-        f"{out}/quarantine")
+    feed.join(rules, "batch_id", "left_anti").write.parquet(f"{out}/clean")
+    feed.join(rules, "batch_id").select(*feed.columns, "rules").write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -307,7 +309,10 @@ def load_feed_in_runs(spark: SparkSession, folder: str, runs: int = 2, out: str
 
 
 def load_and_report(spark: SparkSession, folder: str, n=None, out: str | None = None) -> DataFrame:
-    """Load every batch in order, then report over the resulting star (default: all years)."""
+    """Load every batch in order, then report over the resulting star (default: all years).
+
+    Each run writes its report, as a table and as text, to a new folder in ``<out>/reports``.
+    """
     out = out or work_folder(spark, "load_and_report")
     _, result = L.load_feed_in_order(read_feed(spark, folder), read_star(spark, folder), f"{out}/load")
     star = result.star
@@ -315,9 +320,10 @@ def load_and_report(spark: SparkSession, folder: str, n=None, out: str | None =
         lo, hi = R.year_bounds(star.year).first()
         n = 0 if lo is None else hi - lo + 1
     report = R.consolidated_report(star, n)
-    report.write.mode("overwrite").parquet(f"{out}/report")
-    stored = spark.read.parquet(f"{out}/report")
-    RT.write_text(RT.report_text(stored), f"{out}/report_text")
+    run = f"{out}/reports/{uuid.uuid4().hex}"
+    report.write.parquet(f"{run}/table")
+    stored = spark.read.parquet(f"{run}/table")
+    RT.write_text(RT.report_text(stored), f"{run}/text")
     return stored
 
 
@@ -402,10 +408,10 @@ def sql_table_functions(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidated_report_text(spark: SparkSession, folder: str, n=M.DEFAULT_REPORT_YEARS,
                              out: str | None = None) -> DataFrame:
-    """The report as fixed-width text lines, also written in order to one text file."""
+    """The report as fixed-width text lines, also written in order to one text file in ``out``, a new folder."""
     out = out or work_folder(spark, "report_text")
     report = R.consolidated_report(read_star(spark, folder), n)
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     lines = RT.report_text(spark.read.parquet(f"{out}/report"))
     RT.write_text(lines, f"{out}/text")
     return lines
