@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 import sequential as SQ
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from vitalstar import model as M
 from vitalstar.plans import loads as L
 from vitalstar.plans.ordered_load import LoadStopped, ordered_load
-from vitalstar.sources.star_store import open_star
+from vitalstar.sources.star_store import finished, open_star, write_new
 from vitalstar.sources.tables import read_csv_lines, read_feed, read_star
 
 
@@ -166,3 +167,38 @@ def test_single_batches_add_up_in_one_folder(spark, small_dir, scratch):
     assert _rows(open_star(spark, f"{scratch}/some").births) == _rows(star.births.select(*M.FACT_COLUMNS).union(added))
     with pytest.raises(L.LoadRejected):
         L.load_feed_batch(feed, star, good[0], f"{scratch}/some")
+
+
+def _leave_behind(folder: str) -> Path:
+    """What a run that stopped while writing leaves: a folder without a success marker."""
+    path = Path(folder)
+    path.mkdir(parents=True)
+    (path / "part-unfinished").write_text("half")
+    return path / "part-unfinished"
+
+
+def test_unfinished_tables_are_written_beside_not_over(spark, scratch):
+    assert finished(spark, f"{scratch}/t") is None
+    left = _leave_behind(f"{scratch}/t")
+    assert finished(spark, f"{scratch}/t") is None
+    for n in (2, 3):
+        path = write_new(spark.range(n), f"{scratch}/t")
+        assert finished(spark, f"{scratch}/t") == path
+        assert spark.read.parquet(path).count() == n
+    assert left.read_text() == "half"
+
+
+def test_load_after_unfinished_version_keeps_it_and_adds_up(spark, small_dir, scratch):
+    star, feed = read_star(spark, small_dir), read_feed(spark, small_dir)
+    report, _ = L.load_feed_in_order(feed, star, f"{scratch}/all")
+    first, second = [r.batch_id for r in report.filter("accepted").orderBy("arrived_at", "batch_id").limit(2).collect()]
+    L.load_feed_batch(feed, star, first, f"{scratch}/some")
+    left = [_leave_behind(f"{scratch}/some/versions/00000002"),
+            _leave_behind(f"{scratch}/some/loads/00000001-batch-{second}/delta/{M.FACT_TABLE}.parquet")]
+    L.load_feed_batch(feed, star, second, f"{scratch}/some")
+    added = feed.filter(F.col("batch_id").isin(first, second)).select(*M.FACT_COLUMNS)
+    assert _rows(open_star(spark, f"{scratch}/some").births) == _rows(star.births.select(*M.FACT_COLUMNS).union(added))
+    assert all(path.read_text() == "half" for path in left)
+    # A later load of the whole feed goes on from there.
+    L.load_feed_in_order(feed, star, f"{scratch}/some")
+    assert _rows(open_star(spark, f"{scratch}/some").births) == _rows(open_star(spark, f"{scratch}/all").births)

@@ -34,7 +34,7 @@ from vitalstar.functions.columns import code_text
 from vitalstar.operators import quality as Q
 from vitalstar.operators import report as R
 from vitalstar.plans import loads as L
-from vitalstar.sources.star_store import exists, latest_version, open_star, touch
+from vitalstar.sources.star_store import exists, finished, latest_version, open_star, touch, write_new
 from vitalstar.sources.tables import Star
 
 
@@ -107,8 +107,7 @@ def current_star(spark: SparkSession, base: Star, work: str) -> Star:
 
 def _union_epochs(spark: SparkSession, epochs: str, table: str, schema) -> DataFrame:
     """The union of one output table over all committed epochs (empty when none)."""
-    paths = [f"{epochs}/epoch={e}/{table}" for e in _list_epochs(spark, epochs)]
-    paths = [p for p in paths if exists(spark, p)]
+    paths = [p for e in _list_epochs(spark, epochs) if (p := finished(spark, f"{epochs}/epoch={e}/{table}"))]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -130,15 +129,14 @@ def stream_feed_report(spark: SparkSession, landing: str, work: str) -> DataFram
         folder = f"{reports}/epoch={epoch_id}"
         if exists(spark, f"{folder}/_COMMITTED"):
             return
-        report = R.report_from_wide(df, pre_aggregated=True)
-        report.write.mode("overwrite").parquet(f"{folder}/report")
+        write_new(R.report_from_wide(df, pre_aggregated=True), f"{folder}/report")
         touch(spark, f"{folder}/_COMMITTED")
 
     _run(cells, handle, f"{work}/checkpoint", output_mode="complete")
     done = _list_epochs(spark, reports)
     if not done:
         return spark.createDataFrame([], M.REPORT_SCHEMA)
-    return spark.read.schema(M.REPORT_SCHEMA).parquet(f"{reports}/epoch={done[-1]}/report")
+    return spark.read.schema(M.REPORT_SCHEMA).parquet(finished(spark, f"{reports}/epoch={done[-1]}/report"))
 
 
 # --------------------------------------------------------------------------- checks and members
@@ -152,8 +150,7 @@ def stream_batch_violations(spark: SparkSession, landing: str, base: Star, work:
         if exists(spark, f"{folder}/_COMMITTED"):
             return
         rows = df.select("batch_id", *M.WIDE_COLUMNS)
-        Q.batch_violations(rows, ["batch_id"], base.state, base.education, base.births) \
-            .write.mode("overwrite").parquet(f"{folder}/violations")
+        write_new(Q.batch_violations(rows, ["batch_id"], base.state, base.education, base.births), f"{folder}/violations")
         touch(spark, f"{folder}/_COMMITTED")
 
     _run(read_landed(spark, landing, M.FEED_SCHEMA), handle, f"{work}/checkpoint")
@@ -184,13 +181,12 @@ def stream_new_members(spark: SparkSession, landing: str, base: Star, work: str)
         folder = f"{snapshots}/epoch={epoch_id}"
         if exists(spark, f"{folder}/_COMMITTED"):
             return
-        df.select("dimension", "code", F.col("first.arrived_at").alias("first_arrived_at"),
-                  F.col("first.batch_id").alias("first_batch_id")) \
-            .write.mode("overwrite").parquet(f"{folder}/members")
+        write_new(df.select("dimension", "code", F.col("first.arrived_at").alias("first_arrived_at"),
+                            F.col("first.batch_id").alias("first_batch_id")), f"{folder}/members")
         touch(spark, f"{folder}/_COMMITTED")
 
     _run(members, handle, f"{work}/checkpoint", output_mode="complete")
     done = _list_epochs(spark, snapshots)
     if not done:
         return spark.createDataFrame([], MEMBER_SCHEMA)
-    return spark.read.schema(MEMBER_SCHEMA).parquet(f"{snapshots}/epoch={done[-1]}/members")
+    return spark.read.schema(MEMBER_SCHEMA).parquet(finished(spark, f"{snapshots}/epoch={done[-1]}/members"))
