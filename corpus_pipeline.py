@@ -20,8 +20,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that ten or more documents hold."""
-    return line_dedup.drop_shared_lines(docs)
+    """Cut lines that ten or more documents hold, except where each stands first."""
+    return line_dedup.drop_shared_lines(docs, keep_first=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from vitalstar.llm import line_dedup, ngram_scores, simhash, source_mix, vector_dedup
 from vitalstar.llm.components import connected_components
 
@@ -124,11 +125,15 @@ def test_shared_lines_equal_brute_force(spark, make_docs, odd_texts, partitions)
     try:
         rows = {r["doc_id"]: r for r in line_dedup.line_dedup_digests(docs).collect()}
         cut = {r["doc_id"]: r["text"] for r in line_dedup.drop_shared_lines(docs).collect()}
+        once = {r["doc_id"]: r["text"] for r in line_dedup.drop_shared_lines(docs, keep_first=True).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    seen = set()
     for i, text in enumerate(texts):
         lines = (text or "").split("\n")
+        first = [x for x in lines if holders[key(x)] < 10 or not key(x) or key(x) not in seen and not seen.add(key(x))]
+        assert once[i] == (None if text is None else "\n".join(first))
         kept = [x for x in lines if not (key(x) and holders[key(x)] >= 10)]
         sha = hashlib.sha256("\n".join(kept).encode()).hexdigest()
         assert (rows[i]["n_lines"], rows[i]["n_dropped"], rows[i]["kept_sha256"]) == (len(lines), len(lines) - len(kept), sha)
@@ -136,6 +141,14 @@ def test_shared_lines_equal_brute_force(spark, make_docs, odd_texts, partitions)
     assert line_dedup.line_dedup_digests(make_docs([])).count() == 0
 
 
+def test_one_copy_of_a_repeated_text_reaches_the_mix(spark, make_docs):
+    copied = [f"{name} first line of a text\n{name} second line of it" for name in ("red", "blue")]
+    docs = make_docs([copied[i % 2] for i in range(30)])
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, "")
+    assert sorted(r["text"] for r in docs.collect() if r["text"]) == sorted(copied)
+
+
 def test_mix_meets_its_targets(spark, make_docs, odd_texts):
     rng = random.Random(1)
     texts = [" ".join(["w"] * rng.randrange(1, 60)) for _ in range(1500)] + odd_texts

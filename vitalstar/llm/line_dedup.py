@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitalstar.llm.common import staged, unused_name, utf8
 
-ROWS = "doc long, hash long, lines binary, n_docs long, edge boolean"
+ROWS = "doc long, hash long, lines binary, first_line int, n_docs long, edge boolean"
 
 
 def line_keys(text: str | None) -> list[bytes]:
@@ -58,9 +58,17 @@ def _key_rows(batches: Iterator[pd.DataFrame], min_key: int) -> Iterator[pd.Data
                             "first_line": np.array(firsts, dtype=np.int32), "lines": lines})
 
 
-def _frame(rows: pd.DataFrame, edge: bool) -> pd.DataFrame:
+def _frame(rows: pd.DataFrame, edge: bool, leads: np.ndarray | None = None) -> pd.DataFrame:
+    """Rows to return; those that ``leads`` marks hold their key's first occurrence and name its place."""
+    first_line = pd.array([None] * len(rows), dtype="Int32")
+    for i in np.flatnonzero(leads) if leads is not None else ():
+        first_line[i] = _first_line(rows["lines"].iloc[i])
     return pd.DataFrame({"doc": rows["doc"].astype("Int64"), "hash": rows["hash"], "lines": rows["lines"],
-                         "n_docs": pd.array([None] * len(rows), dtype="Int64"), "edge": edge})
+                         "first_line": first_line, "n_docs": pd.array([None] * len(rows), dtype="Int64"), "edge": edge})
+
+
+def _first_line(lines: bytes) -> int:
+    return int.from_bytes(lines[:4], "little")
 
 
 def _stream_keys(batches: Iterator[pd.DataFrame], min_docs: int) -> Iterator[pd.DataFrame]:
@@ -68,9 +76,11 @@ def _stream_keys(batches: Iterator[pd.DataFrame], min_docs: int) -> Iterator[pd.
 
     Only the first and the last key of a partition can go on in another one.
     Their rows come back marked ``edge`` unless this partition alone shows them
-    frequent, with one more row per edge key that holds its count here.
+    frequent, with one more row per edge key that holds its count and its first
+    occurrence here.
     """
     first = current = None
+    leads: dict[int, tuple[int, int]] = {}  # document and line of the edge keys' first occurrences
     passed = 0  # rows of the current key that have gone out already
     held = pd.DataFrame()
     edges: dict[int, int] = {}
@@ -81,6 +91,7 @@ def _stream_keys(batches: Iterator[pd.DataFrame], min_docs: int) -> Iterator[pd.
         hashes = rows["hash"].to_numpy()
         if first is None:
             first = current = hashes[0]
+            leads[first] = int(rows["doc"].iloc[0]), _first_line(rows["lines"].iloc[0])
         starts = np.concatenate(([0], np.flatnonzero(hashes[1:] != hashes[:-1]) + 1))
         lengths = np.diff(np.concatenate((starts, [len(hashes)])))
         totals = lengths.copy()
@@ -91,9 +102,17 @@ def _stream_keys(batches: Iterator[pd.DataFrame], min_docs: int) -> Iterator[pd.
         if first == hashes[0] and len(starts) > 1:
             edges[first] = int(totals[0])
         frequent = np.repeat(totals >= min_docs, lengths)
-        yield _frame(rows[frequent], False)
+        # Where the first key began is known only from all partitions together.
+        begins = np.zeros(len(hashes), dtype=bool)
+        begins[starts] = hashes[starts] != first
+        if hashes[0] == current and passed:
+            begins[0] = False
+        yield _frame(rows[frequent], False, begins[frequent])
         if len(starts) > 1 and hashes[0] == first and totals[0] < min_docs:
             yield _frame(rows[:lengths[0]], True)
+        if begins[starts[-1]]:
+            last = rows.iloc[starts[-1]]
+            leads = {first: leads[first], hashes[-1]: (int(last["doc"]), _first_line(last["lines"]))}
         current = hashes[-1]
         if totals[-1] >= min_docs:
             passed, held = int(totals[-1]), rows[:0]
@@ -104,7 +123,8 @@ def _stream_keys(batches: Iterator[pd.DataFrame], min_docs: int) -> Iterator[pd.
     edges[current] = passed + len(held)
     if len(held):
         yield _frame(held, True)
-    yield pd.DataFrame({"doc": pd.array([None] * len(edges), dtype="Int64"), "hash": list(edges), "lines": None,
+    yield pd.DataFrame({"doc": [leads[key][0] for key in edges], "hash": list(edges), "lines": None,
+                        "first_line": [leads[key][1] for key in edges],
                         "n_docs": pd.array(list(edges.values()), dtype="Int64"), "edge": True})
 
 
@@ -113,7 +133,8 @@ def shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Per document with shared lines: ``doc`` and ``lines``, their places as packed integers.
 
     A line is shared when at least ``min_docs`` documents hold its key and the
-    key has at least ``min_key`` code points.
+    key has at least ``min_key`` code points.  ``firsts`` are the places where a
+    key stands for the first time, by document and line.
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -126,29 +147,34 @@ def shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .select("doc", "hash", "lines").mapInPandas(lambda b: _stream_keys(b, min_docs), ROWS), "shared-lines")
     # At most two edge keys per partition, so this table is small whatever the input.
     edges = found.filter("edge and n_docs is not null").groupBy(F.col("hash").alias("edge_hash")) \
-        .agg(F.sum("n_docs").alias("n")).filter(F.col("n") >= min_docs)
+        .agg(F.sum("n_docs").alias("n"), F.min(F.struct("doc", "first_line")).alias("lead")).filter(F.col("n") >= min_docs)
     late = found.filter("edge and n_docs is null").join(F.broadcast(edges), F.col("hash") == F.col("edge_hash"), "left_semi")
-    return found.filter("not edge").union(late).groupBy("doc").agg(F.collect_list("lines").alias("lines"))
+    leads = edges.select("lead.doc", F.lit(None).cast("binary").alias("lines"), "lead.first_line")
+    return found.filter("not edge").union(late).select("doc", "lines", "first_line").union(leads) \
+        .groupBy("doc").agg(F.collect_list("lines").alias("lines"), F.collect_list("first_line").alias("firsts"))
 
 
 def keep_bitmaps(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 min_docs: int = 10, min_key: int = 1) -> DataFrame:
+                 min_docs: int = 10, min_key: int = 1, keep_first: bool = False) -> DataFrame:
     """Per document with shared lines: ``doc``, ``n_dropped`` and ``dropped``, a compressed bitmap by line.
 
     Bits are set for lines to drop; a document without a row keeps all lines.
+    With ``keep_first`` every shared line stays where it stands first.
     """
 
     @F.pandas_udf("n_dropped long, dropped binary")
-    def bitmap(places: pd.Series) -> pd.DataFrame:
+    def bitmap(places: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         rows = []
-        for own in places:
+        for own, kept in zip(places, firsts):
             lines = np.frombuffer(b"".join(own), dtype="<i4")
             flags = np.zeros(int(lines.max()) + 1, dtype=bool)
             flags[lines] = True
+            flags[np.asarray(kept, dtype=np.int64)] = False
             rows.append((int(flags.sum()), pack(flags)))
         return pd.DataFrame(rows, columns=["n_dropped", "dropped"])
 
-    return shared_lines(docs, doc_id, text, min_docs, min_key).select("doc", bitmap("lines").alias("b")) \
+    firsts = F.col("firsts") if keep_first else F.array().cast("array<int>")
+    return shared_lines(docs, doc_id, text, min_docs, min_key).select("doc", bitmap("lines", firsts).alias("b")) \
         .select("doc", "b.*")
 
 
@@ -169,12 +195,13 @@ def _with_bitmaps(docs: DataFrame, bitmaps: DataFrame, doc_id: str) -> tuple[Dat
 
 
 def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      min_docs: int = 10, min_key: int = 1) -> DataFrame:
+                      min_docs: int = 10, min_key: int = 1, keep_first: bool = False) -> DataFrame:
     """``docs`` with its texts freed of shared lines; all rows and columns stay.
 
-    Null texts stay null.  Rows with a null id take no part and keep their text.
+    With ``keep_first`` each shared line stays once, in the document with the
+    smallest id that holds it, so no text is lost with its last copy.  Null texts stay null.  Rows with a null id take no part and keep their text.
     """
-    bitmaps = staged(keep_bitmaps(docs, doc_id, text, min_docs, min_key), "line-bitmaps")
+    bitmaps = staged(keep_bitmaps(docs, doc_id, text, min_docs, min_key, keep_first), "line-bitmaps")
     joined, dropped = _with_bitmaps(docs, bitmaps, doc_id)
 
     @F.pandas_udf("string")
