@@ -190,9 +190,12 @@ def test_mix_meets_its_targets(spark, make_docs, odd_texts):
     assert source_mix.mixed_sizes(make_docs([])).count() == 0
 
 
-def test_scores_equal_direct_backoff(spark, make_docs, odd_texts):
-    texts = ["the cat sat on the mat", "the cat ran on", "a dog sat on the cat", "lone words here", *odd_texts]
-    rows = {r["doc_id"]: r for r in ngram_scores.log_likelihood(make_docs(texts), min_share=0.0).collect()}
+def test_scores_equal_direct_backoff(spark, make_docs, odd_texts, monkeypatch):
+    # Beside so many words, all others are rare.
+    texts = ["the cat sat on the mat", "the cat ran on", "a dog sat on the cat", "lone words here", *odd_texts,
+             "many " * 2_500_000]
+    monkeypatch.setattr(ngram_scores, "PART_WORDS", 1 << 19)
+    rows = {r["doc_id"]: r for r in ngram_scores.log_likelihood(make_docs(texts)).collect()}
     words = [split_words(t) for t in texts]
     unigrams = Counter(w for own in words for w in own)
     total = sum(unigrams.values())
