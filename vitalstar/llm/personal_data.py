@@ -1,8 +1,8 @@
 """Personal data in texts, and the terms around it that would still reveal it.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Masking
-those alone may not be enough: a rare name that always stands beside one number
-gives it away.  How strongly a term reveals a protected value is measured from
+those alone may not be enough: a rare name that always comes with one number
+gives it away, wherever it stands.  How strongly a term reveals a protected value is measured from
 the corpus, as the share of the value's information content that the term
 carries: pointwise mutual information over self-information.  Terms above a
 threshold are generalised, those close to certainty are removed.
@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -32,10 +33,10 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
-#: Words that may reveal something: four letters or more.
-WORDS = re.compile(r"[^\W\d_]{4,}")
-#: Characters of context on each side of a value.
-CONTEXT = 120
+#: Words that may reveal something.
+WORDS = re.compile(r"[^\W\d_]+")
+#: Places in the table of hashes that rules out most words before the join with revealing terms.
+SIEVE = 1 << 22
 
 PLACEHOLDERS = {"email": "[email]", "ip": "[address]", "card": "[card]", "phone": "[phone]"}
 
@@ -85,18 +86,12 @@ def personal_spans(text: str | None) -> list[Span]:
     return ordered_spans(spans, KINDS)
 
 
-def neighbours(text: str, spans: list[Span]) -> list[tuple[int, str, int, int]]:
-    """(value, term, start, end) for the words around each span that lie in no span."""
-    found = []
-    for kind, start, end in spans:
-        value = xxhash.xxh3_64_intdigest(utf8(f"{kind} {text[start:end].lower()}")) - (1 << 63)
-        for low, high in ((max(0, start - CONTEXT), start), (end, min(len(text), end + CONTEXT))):
-            for m in WORDS.finditer(text, low, high):
-                a, b = m.span()
-                whole = not (a == low and a and text[a - 1].isalpha()) and not (b == high and text[b:b + 1].isalpha())
-                if whole and not any(s < b and a < e for _, s, e in spans):
-                    found.append((value, m[0].lower(), a, b))
-    return found
+def free_words(text: str, spans: list[Span]) -> Iterator[re.Match[str]]:
+    """The words of the text that lie in no span."""
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return (m for m in WORDS.finditer(text) if not spans or covered.find(1, *m.span()) < 0)
 
 
 def _word_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,25 +100,25 @@ def _word_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
         for text in batch["text"]:
             if text:
-                counts.update(set(WORDS.findall(text.lower())))
+                counts.update({word.lower() for word in set(WORDS.findall(text))})
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
 def found_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id``, its pattern ``spans`` and the words ``near`` them."""
+    """Per document: ``row``, ``doc_id``, its pattern ``spans``, their distinct ``values`` and the ``words`` with them."""
 
-    @F.pandas_udf("spans array<struct<kind string, start long, end long>>, "
-                  "near array<struct<value long, term string, start long, end long>>")
+    @F.pandas_udf("spans array<struct<kind string, start long, end long>>, values array<long>, words array<string>")
     def find(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             spans = personal_spans(t)
-            near = neighbours(t, spans) if spans else []
-            rows.append(([dict(zip(("kind", "start", "end"), s)) for s in spans],
-                         [dict(zip(("value", "term", "start", "end"), n)) for n in near]))
-        return pd.DataFrame(rows, columns=["spans", "near"])
+            values = {xxhash.xxh3_64_intdigest(utf8(f"{kind} {t[a:b].lower()}")) - (1 << 63) for kind, a, b in spans}
+            words = {m[0].lower() for m in free_words(t, spans)} if spans else ()
+            rows.append(([dict(zip(("kind", "start", "end"), s)) for s in spans], list(values), list(words)))
+        return pd.DataFrame(rows, columns=["spans", "values", "words"])
 
-    return docs.select(F.col(doc_id).alias("doc_id"), find(F.col(text)).alias("f")).select("doc_id", "f.*")
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
+                       find(F.col(text)).alias("f")).select("row", "doc_id", "f.*")
 
 
 def revealing_terms(found: DataFrame, docs: DataFrame, min_disclosure: float = 0.5,
@@ -131,13 +126,20 @@ def revealing_terms(found: DataFrame, docs: DataFrame, min_disclosure: float = 0
     """(``value``, ``term``, ``disclosure``) for terms that reveal a protected value.
 
     ``disclosure`` is PMI(value, term) / information(value), at most 1, which a
-    term reaches that never occurs without the value.  Pairs seen together in
-    fewer than ``min_documents`` documents give no usable estimate.
+    term reaches that never occurs without the value.  Both count as seen
+    together anywhere in one document.  Pairs seen together in fewer than
+    ``min_documents`` documents give no usable estimate.
     """
-    near = found.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.value", "n.term").distinct()
-    pairs = staged(near.groupBy("value", "term").agg(F.count("*").alias("together"))
-                   .filter(F.col("together") >= min_documents), "term-pairs")
-    values = near.select("doc_id", "value").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
+    held = found.select("row", F.explode("values").alias("value"))
+    # A rarer value is in no pair that counts.
+    values = staged(held.groupBy("value").agg(F.count("*").alias("with_value"))
+                    .filter(F.col("with_value") >= min_documents), "shared-values")
+    owners = held.join(values.select("value"), "value").groupBy("row").agg(F.collect_list("value").alias("own"))
+    pairs = staged(
+        found.filter(F.size("words") > 0).select("row", "words").join(owners, "row")
+        .select("own", F.explode("words").alias("term")).select("term", F.explode("own").alias("value"))
+        .groupBy("value", "term").agg(F.count("*").alias("together"))
+        .filter(F.col("together") >= min_documents), "term-pairs")
     words = docs.select(F.col(text).alias("text")).mapInPandas(_word_documents, "word string, n long") \
         .groupBy("word").agg(F.sum("n").alias("with_term"))
     total = found.count()
@@ -147,19 +149,51 @@ def revealing_terms(found: DataFrame, docs: DataFrame, min_disclosure: float = 0
         "value", "term", (shared / information).alias("disclosure")).filter(F.col("disclosure") >= min_disclosure)
 
 
+def term_places(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every place of the ``terms`` in the texts, per document: ``term_doc`` and ``terms`` (start, end, disclosure)."""
+    spark = docs.sparkSession
+    # At most SIEVE rows; a word that passes by chance finds no partner in the join.
+    open_places = np.zeros(SIEVE, dtype=bool)
+    open_places[[r[0] for r in terms.select(F.pmod(F.xxhash64("term"), F.lit(SIEVE))).distinct().collect()]] = True
+    sieve = spark.sparkContext.broadcast(np.packbits(open_places))
+
+    @F.pandas_udf("array<struct<term string, places array<struct<start long, end long>>>>")
+    def candidates(texts: pd.Series) -> pd.Series:
+        bits, passed, rows = sieve.value, {}, []
+
+        def passes(word: str) -> bool:
+            if word not in passed:
+                at = xxhash.xxh64_intdigest(utf8(word.lower()), 42) % SIEVE
+                passed[word] = bool(bits[at >> 3] >> (7 - (at & 7)) & 1)
+            return passed[word]
+
+        for t in texts:
+            places: dict[str, list[dict[str, int]]] = {}
+            if t and any([passes(word) for word in set(WORDS.findall(t))]):
+                for m in free_words(t, personal_spans(t)):
+                    if passes(m[0]):
+                        places.setdefault(m[0].lower(), []).append({"start": m.start(), "end": m.end()})
+            rows.append([{"term": term, "places": own} for term, own in places.items()])
+        return pd.Series(rows, dtype=object)
+
+    return docs.select(F.col(doc_id).alias("term_doc"), F.explode(candidates(F.col(text))).alias("c")) \
+        .select("term_doc", "c.*").join(terms, "term") \
+        .select("term_doc", F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), F.col("disclosure"))).alias("p")) \
+        .groupBy("term_doc").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("p")))).alias("terms"))
+
+
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   min_disclosure: float = 0.5, min_documents: int = 3) -> DataFrame:
-    """Per document: ``doc_id``, pattern ``spans`` and ``terms`` (start, end, disclosure) that reveal them.
+    """Per document: ``doc_id``, pattern ``spans`` and ``terms`` (start, end, disclosure) that reveal protected values.
 
+    A term that reveals a value of any document is marked wherever it stands.
     One row per input row.  Null and empty texts have neither.  Rows that share
     an id share their terms; rows with a null id have none.
     """
     found = staged(found_personal_data(docs, doc_id, text), "personal-data")
-    revealing = staged(revealing_terms(found, docs, min_disclosure, min_documents, text), "revealing-terms")
-    terms = found.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*") \
-        .join(revealing, ["value", "term"]).groupBy("doc_id", "start", "end").agg(F.max("disclosure").alias("disclosure")) \
-        .groupBy(F.col("doc_id").alias("term_doc")).agg(
-            F.sort_array(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms"))
+    revealing = staged(revealing_terms(found, docs, min_disclosure, min_documents, text)
+                       .groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing-terms")
+    terms = term_places(docs, revealing, doc_id, text)
     return found.join(terms, F.col("doc_id") == F.col("term_doc"), "left").select("doc_id", "spans", "terms")
 
 
