@@ -11,11 +11,13 @@ of a decoded layer are reported where their encoded form stands in the text.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter, deque
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -35,7 +37,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"\S+")
 PERCENT_UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPED_UNIT = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: May be wrapped at any width: single line breaks do not end it.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+LINE = re.compile(r"[^\r\n]+")
+#: How gzip and zlib data begin in base64.
+COMPRESSED = ("H4sI", "eAE", "eF4", "eJw", "eNo")
 URL_SAFE = str.maketrans("-_", "+/")
 #: Compressed data is read in blocks of this size, each scanned with the end of the last one.
 BLOCK = 1 << 24
@@ -80,23 +86,22 @@ def _escape(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
-def _readable(data: bytes) -> str | None:
-    """The data as text, or None where it is none."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text.isprintable() or all(c.isprintable() or c.isspace() for c in text) else None
+def _as_text(data: bytes) -> tuple[str, int]:
+    """The data as text, whatever it is, and its bytes per character: two where every other byte is zero."""
+    for low in (0, 1):
+        if 2 * data[1 - low::2].count(0) > len(data) // 2:
+            return data[low::2].decode("latin-1"), 2
+    return data.decode("latin-1"), 1
 
 
-def _inflated(data: bytes) -> Iterator[str]:
-    """Blocks of text from zlib or gzip data; nothing if it is neither or broken from the start."""
-    reader, tail = zlib.decompressobj(47), b""
+def _inflated(data: bytes) -> Iterator[tuple[str, int]]:
+    """Blocks of text from zlib or gzip data and how many bytes they took; nothing if broken from the start."""
+    reader, tail, size = zlib.decompressobj(47), b"", len(data)
     try:
         while data and not reader.eof:
             block = reader.decompress(data, BLOCK)
             data = reader.unconsumed_tail
-            yield (tail + block).decode("utf-8", "ignore")
+            yield (tail + block).decode("utf-8", "replace"), size - len(data) - len(reader.unused_data)
             tail = block[-OVERLAP:]
     except zlib.error:
         return
@@ -111,18 +116,36 @@ def decoded_layers(text: str) -> Iterator[tuple[str, str, Place]]:
                     value, offsets = _unescape(m[0], m.start(), units, decode)
                     yield name, value, lambda a, b, o=offsets: (o[a], o[b])
     for m in BASE64.finditer(text):
-        token = m[0].rstrip("=").translate(URL_SAFE)
-        try:
-            data = base64.b64decode(token + "=" * (-len(token) % 4))
-        except binascii.Error:
+        yield from _base64_layers(text, *m.span())
+
+
+def _base64_layers(text: str, start: int, end: int) -> Iterator[tuple[str, str, Place]]:
+    """What a run of base64 lines holds; its data may begin with any of the lines."""
+    lines = [m.span() for m in LINE.finditer(text, start, end)]
+    joined = "".join([text[a:b] for a, b in lines]).rstrip("=").translate(URL_SAFE)
+    firsts = [0, *accumulate(b - a for a, b in lines[:-1])]
+    aligned = set()
+    for first in firsts:
+        packed = joined.startswith(COMPRESSED, first)
+        # Lines a multiple of four letters apart decode alike.
+        if first % 4 in aligned and not packed:
             continue
-        whole = lambda a, b, s=m.span(): s
-        readable = _readable(data)
-        if readable is not None:
-            yield "base64", readable, whole
-        elif data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            for block in _inflated(data):
-                yield "base64+zip", block, whole
+        token = joined[first:]
+        token = token[:len(token) - (len(token) % 4 == 1)]
+        data = base64.b64decode(token + "=" * (-len(token) % 4))
+
+        def place(a: int, b: int, first: int = first, width: int = 1) -> tuple[int, int]:
+            """The lines that hold characters [a, b) of the data."""
+            low, high = first + a * width * 4 // 3, first + (b * width - 1) * 4 // 3 + 1
+            return lines[bisect_right(firsts, low) - 1][0], lines[bisect_right(firsts, high) - 1][1]
+
+        if first % 4 not in aligned:
+            aligned.add(first % 4)
+            value, width = _as_text(data)
+            yield "base64", value, partial(place, width=width)
+        if packed:
+            for block, used in _inflated(data):
+                yield "base64+zip", block, lambda a, b, p=place, n=max(1, used): p(0, n)
 
 
 def secrets(text: str | None) -> tuple[list[Span], list[Span]]:
