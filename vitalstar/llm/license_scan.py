@@ -30,8 +30,9 @@ PHRASES = (
     ("mit license", "mit"),
 )
 
-#: Short notices, as their words read.
+#: Short notices, as their words read.  The phrases among them must be whole words.
 NOTICES = (
+    *PHRASES,
     ("licensed under the gnu general public license version", "gpl"),
     ("gnu lesser general public license", "lgpl"),
     ("licensed under the apache license version 2 0", "apache"),
@@ -52,6 +53,7 @@ class Notice(NamedTuple):
     label: str
     edits: int
     pieces: tuple[tuple[int, bytes], ...]
+    whole: bool
     pattern: regex.Pattern
 
 
@@ -70,7 +72,10 @@ def prepared(notices: tuple[tuple[str, str], ...]) -> tuple[Notice, ...]:
         edits = len(text) // LETTERS_PER_EDIT
         cuts = [round(i * len(text) / (edits + 1)) for i in range(edits + 2)]
         pieces = tuple((a, text[a:b].encode()) for a, b in zip(cuts, cuts[1:]))
-        out.append(Notice(text, label, edits, pieces, regex.compile(f"(?b)(?:{regex.escape(text)}){{e<={edits}}}")))
+        fuzzy = f"(?:{regex.escape(text)}){{e<={edits}}}"
+        whole = (text, label) in PHRASES
+        out.append(Notice(text, label, edits, pieces, whole, regex.compile(
+            f"(?b)(?<= )(?=[^ ]){fuzzy}(?<=[^ ])(?= )" if whole else f"(?b){fuzzy}")))
     return tuple(out)
 
 
@@ -98,15 +103,23 @@ def fuzzy_notices(words: bytes, notices: tuple[Notice, ...]) -> list[Match]:
         for start in sorted(starts):
             if start < done:
                 continue
-            low = max(0, start - notice.edits)
+            # Whole words show by the spaces around them.
+            margin = notice.edits + notice.whole
+            low = max(0, start - margin)
             # Bytes stand for themselves here, so that offsets agree.
-            window = words[low:start + len(notice.text) + notice.edits].decode("latin-1")
+            window = words[low:start + len(notice.text) + margin].decode("latin-1")
             m = notice.pattern.search(window)
             if m:
                 match = Match(notice.label, low + m.start(), low + m.end(), sum(m.fuzzy_counts), len(notice.text))
                 found[(match.label, match.start, match.end)] = match
                 done = match.end
-    return sorted(found.values(), key=lambda m: (m.start, m.end, m.label))
+    # A phrase within a longer notice of the same license is a part of it.
+    kept, ends = [], {}
+    for m in sorted(found.values(), key=lambda m: (m.start, -m.end, m.label)):
+        if m.end > ends.get(m.label, -1):
+            kept.append(m)
+            ends[m.label] = m.end
+    return sorted(kept, key=lambda m: (m.start, m.end, m.label))
 
 
 def scan(text: str | None, phrases=PHRASES, notices=NOTICES) -> tuple[int, list[tuple[str, int]], list[Match]]:
