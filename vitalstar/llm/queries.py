@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstar.llm import (
-    bpe, license_scan, line_dedup, ngram_scores, personal_data, quality_rules, secret_scan, simhash, source_mix,
-    vector_dedup,
+    bpe, fill_in_middle, license_scan, line_dedup, ngram_scores, packing, personal_data, quality_rules, secret_scan,
+    simhash, source_mix, vector_dedup, whitening,
 )
 from vitalstar.llm.common import documents
 from vitalstar.sources.tables import read_table
@@ -70,3 +70,18 @@ def licenses_found(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded back."""
     return bpe.encoding_digests(documents(spark, folder), tokenizer_definition())
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of every document's tokens that fill training sequences of equal length."""
+    return packing.packing_digests(documents(spark, folder), tokenizer_definition())
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training."""
+    return fill_in_middle.fill_in_middle_digests(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's leading principal components, scaled to unit variance."""
+    return whitening.whitened_components(read_table(spark, folder, "embeddings"))
