@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from vitalstar import model as M
 from vitalstar.plans import loads as L
 from vitalstar.plans.ordered_load import LoadStopped, ordered_load
-from vitalstar.sources.star_store import finished, open_star, write_new
+from vitalstar.sources.star_store import open_star
+from vitalstar.sources.steps import finished, write_new
 from vitalstar.sources.tables import read_csv_lines, read_feed, read_star
 
 
@@ -25,7 +26,7 @@ def _expected_feed_outcome(feed, star):
     by, at = defaultdict(list), {}
     for r in feed.collect():
         by[r.batch_id].append(r.asDict())
-        at[r.batch_id] = r.arrived_at
+        at[r.batch_id] = min(r.arrived_at, at.get(r.batch_id, r.arrived_at))
     py = _python_star(star)
     return SQ.load_in_order([((at[b], b), b, rows) for b, rows in by.items()], py), py
 
@@ -36,9 +37,10 @@ def test_load_in_order_matches_sequential_loader(spark, request, scratch, folder
     star, feed = read_star(spark, folder), read_feed(spark, folder)
     report, result = L.load_feed_in_order(feed, star, scratch)
     want, py = _expected_feed_outcome(feed, star)
+    rows = report.collect()
     got = {r.batch_id: (r.accepted, r.wide_rows, r.facts_added, r.new_states, r.new_years,
-                        r.new_education_levels) for r in report.collect()}
-    assert got == {b: o[:6] for b, o in want.items()}
+                        r.new_education_levels) for r in rows}
+    assert got == {b: o[:6] for b, o in want.items()} and len(rows) == len(want)
     fin = result.star
     assert sorted(tuple(r) for r in fin.state.collect()) == sorted((v, k) for k, v in py.state.items())
     assert sorted(tuple(r) for r in fin.education.collect()) == sorted(py.edu.items())
@@ -87,8 +89,7 @@ def test_load_one_batch(spark, small_dir, scratch):
     with pytest.raises(L.LoadRejected) as err:
         L.load_feed_batch(feed, star, bad, scratch + "/bad")
     assert set(err.value.rules) == by_rules[bad]
-    import os
-    assert not os.path.exists(scratch + "/bad/delta")
+    assert not Path(scratch, "bad").exists()
 
 
 def test_import_files_matches_sequential_loader(spark, small_dir, scratch):
@@ -188,13 +189,16 @@ def test_unfinished_tables_are_written_beside_not_over(spark, scratch):
     assert left.read_text() == "half"
 
 
-def test_load_after_unfinished_version_keeps_it_and_adds_up(spark, small_dir, scratch):
+def test_load_after_unfinished_load_keeps_it_and_adds_up(spark, small_dir, scratch):
     star, feed = read_star(spark, small_dir), read_feed(spark, small_dir)
     report, _ = L.load_feed_in_order(feed, star, f"{scratch}/all")
     first, second = [r.batch_id for r in report.filter("accepted").orderBy("arrived_at", "batch_id").limit(2).collect()]
     L.load_feed_batch(feed, star, first, f"{scratch}/some")
-    left = [_leave_behind(f"{scratch}/some/versions/00000002"),
-            _leave_behind(f"{scratch}/some/loads/00000001-batch-{second}/delta/{M.FACT_TABLE}.parquet")]
+    # A load that stopped before its row came into the table of finished loads: half a table, and a whole one.
+    left = [_leave_behind(f"{scratch}/some/{M.FACT_TABLE}/load=load-stopped/year=2001/_temporary"),
+            _leave_behind(f"{scratch}/some/loads/written=load-stopped/_temporary")]
+    star.state.write.parquet(f"{scratch}/some/{M.STATE_TABLE}/load=load-stopped")
+    assert _rows(open_star(spark, f"{scratch}/some").state) == _rows(star.state)
     L.load_feed_batch(feed, star, second, f"{scratch}/some")
     added = feed.filter(F.col("batch_id").isin(first, second)).select(*M.FACT_COLUMNS)
     assert _rows(open_star(spark, f"{scratch}/some").births) == _rows(star.births.select(*M.FACT_COLUMNS).union(added))

@@ -297,14 +297,16 @@ def load_rejection_detail(spark: SparkSession, folder: str, out: str | None = No
 def load_feed_in_runs(spark: SparkSession, folder: str, runs: int = 2, out: str | None = None) -> DataFrame:
     """Load the feed in several runs, each into the star the last one left on disk; the star's wide rows.
 
-    The runs cut the time of arrival evenly; batches of one time stay together.
+    The runs cut the time of arrival evenly; batches stay whole, and those of one time together.
     """
     out = out or work_folder(spark, "load_feed_in_runs")
     feed = read_feed(spark, folder)
-    first, last = feed.agg(F.min(F.unix_micros("arrived_at")), F.max(F.unix_micros("arrived_at"))).first()
+    arrived = L.arrivals(feed)
+    first, last = arrived.agg(F.min(F.unix_micros("arrived_at")), F.max(F.unix_micros("arrived_at"))).first()
     for i in range(1, runs + 1):
         until = (last or 0) if i == runs else first + (last - first) * i // runs if last else 0
-        L.load_feed_in_order(feed.filter(F.unix_micros("arrived_at") <= until), read_star(spark, folder), out)
+        landed = arrived.filter(F.unix_micros("arrived_at") <= until)
+        L.load_feed_in_order(feed.join(landed, "batch_id", "left_semi"), read_star(spark, folder), out)
     return R.star_view(open_star(spark, out))
 
 

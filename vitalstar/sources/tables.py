@@ -7,7 +7,7 @@ scan, so callers should select and filter rather than pre-load.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +41,6 @@ class Star:
     year: DataFrame
     education: DataFrame
     births: DataFrame
-    #: Per table, the folders that hold it; none for tables that are not stored.
-    paths: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -53,15 +51,10 @@ class Star:
         }
 
 
-def star_of(spark: SparkSession, paths: dict[str, tuple[str, ...]]) -> Star:
-    """The star whose tables lie in the given folders; one scan per table however many there are."""
-    tables = [spark.read.schema(schema).parquet(*paths[name]) for name, schema in M.STAR_SCHEMAS.items()]
-    return Star(*tables, paths=paths)
-
-
 def read_star(spark: SparkSession, folder: str) -> Star:
     """Read the four star tables stored in ``folder``."""
-    return star_of(spark, {name: (table_path(folder, name),) for name in M.STAR_SCHEMAS})
+    return Star(*[spark.read.schema(schema).parquet(table_path(folder, name))
+                  for name, schema in M.STAR_SCHEMAS.items()])
 
 
 def empty_star(spark: SparkSession) -> Star:

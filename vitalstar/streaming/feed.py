@@ -34,7 +34,8 @@ from vitalstar.functions.columns import code_text
 from vitalstar.operators import quality as Q
 from vitalstar.operators import report as R
 from vitalstar.plans import loads as L
-from vitalstar.sources.star_store import exists, finished, latest_version, open_star, touch, write_new
+from vitalstar.sources.star_store import has_star, open_star, read_loaded
+from vitalstar.sources.steps import exists, finished, touch, write_new
 from vitalstar.sources.tables import Star
 
 
@@ -88,7 +89,7 @@ def stream_feed_load(spark: SparkSession, landing: str, base: Star, work: str) -
         L.load_feed_in_order(df, base, f"{work}/star")
 
     _run(read_landed(spark, landing, M.FEED_SCHEMA), handle, f"{work}/checkpoint")
-    return L.of_all_loads(spark, f"{work}/star", "batches", L.BATCH_OUTCOMES)
+    return read_loaded(spark, f"{work}/star", "batches", L.BATCH_OUTCOMES)
 
 
 def stream_csv_import(spark: SparkSession, landing: str, base: Star, work: str) -> DataFrame:
@@ -97,12 +98,12 @@ def stream_csv_import(spark: SparkSession, landing: str, base: Star, work: str)
         L.import_csv_files(df, base, f"{work}/star")
 
     _run(read_landed(spark, landing, M.CSV_LINES_SCHEMA), handle, f"{work}/checkpoint")
-    return L.of_all_loads(spark, f"{work}/star", "files", L.FILE_OUTCOMES)
+    return read_loaded(spark, f"{work}/star", "files", L.FILE_OUTCOMES)
 
 
 def current_star(spark: SparkSession, base: Star, work: str) -> Star:
     """The star after every finished epoch of a streaming load in ``work``."""
-    return open_star(spark, f"{work}/star") if latest_version(spark, f"{work}/star") else base
+    return open_star(spark, f"{work}/star") if has_star(spark, f"{work}/star") else base
 
 
 def _union_epochs(spark: SparkSession, epochs: str, table: str, schema) -> DataFrame:
