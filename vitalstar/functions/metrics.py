@@ -24,8 +24,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalstar.model import METRIC_COLUMNS
-
 AGE = "mother_average_age"
 WEIGHT = "average_birth_weight"
 
@@ -92,12 +90,14 @@ def rounded_ratio(num: str, den: str) -> Column:
     ).cast("bigint")
 
 
-def finish_metrics() -> list[Column]:
-    """Select expressions that turn a partial row into the seven metrics."""
+def finish_metrics(kg: str = "decimal(4,3)") -> list[Column]:
+    """Select expressions that turn a partial row into the seven metrics.
+
+    ``kg`` is the type of the weights; with its default, one of 10 kg or more is an error.
+    """
     age_mean = rounded_ratio("p_age_sum10", "p_age_n * 10")
     # Mean weight in whole grams, then kilograms with three decimals.
     w_mean_g = rounded_ratio("p_w_sum10", "p_w_n * 10")
-    kg = "decimal(4,3)"
     return [
         F.col("p_births").cast("bigint").alias("births"),
         age_mean.cast("int").alias("avg_mother_average_age"),
@@ -110,9 +110,3 @@ def finish_metrics() -> list[Column]:
         (F.round(F.col("p_w_max"), 0) * _milli()).cast(kg)
         .alias("max_average_birth_weight"),
     ]
-
-
-def null_metrics() -> list[Column]:
-    """The seven metrics as typed nulls (a year with no facts)."""
-    types = ["bigint", "int", "int", "int", "decimal(4,3)", "decimal(4,3)", "decimal(4,3)"]
-    return [F.lit(None).cast(t).alias(n) for n, t in zip(METRIC_COLUMNS, types)]

@@ -17,6 +17,7 @@ from vitalstar.operators import members as MB
 from vitalstar.operators import profile as P
 from vitalstar.operators import quality as Q
 from vitalstar.operators import report as R
+from vitalstar.plans import corrections as K
 from vitalstar.plans import loads as L
 from vitalstar.plans import render as RT
 from vitalstar.plans import sql as SQ
@@ -130,6 +131,11 @@ def feed_consolidated_report(spark: SparkSession, folder: str) -> DataFrame:
     return R.feed_consolidated_report(read_feed(spark, folder))
 
 
+def feed_report_by_area_code(spark: SparkSession, folder: str) -> DataFrame:
+    """The report over the delivered wide rows with areas known by code, so that a renamed area stays one member."""
+    return R.feed_consolidated_report(read_feed(spark, folder).withColumn("state", F.col("state_abbreviation")))
+
+
 def metric_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """The seven metrics for every delivered (area code, year)."""
     return R.metric_bundle(read_feed(spark, folder).select(*M.WIDE_COLUMNS))
@@ -318,17 +324,44 @@ def load_and_report(spark: SparkSession, folder: str, n=None, out: str | None =
     out = out or work_folder(spark, "load_and_report")
     _, result = L.load_feed_in_order(read_feed(spark, folder), read_star(spark, folder), f"{out}/load")
     star = result.star
-    if n is None:
-        lo, hi = R.year_bounds(star.year).first()
-        n = 0 if lo is None else hi - lo + 1
-    report = R.consolidated_report(star, n)
-    run = f"{out}/reports/{uuid.uuid4().hex}"
+    return _published(R.consolidated_report(star, R.all_years(star) if n is None else n), f"{out}/reports/{uuid.uuid4().hex}")
+
+
+def _published(report: DataFrame, run: str) -> DataFrame:
+    """The report as written to ``<run>/table``, and to ``<run>/text`` as users read it."""
     report.write.parquet(f"{run}/table")
-    stored = spark.read.parquet(f"{run}/table")
+    stored = report.sparkSession.read.parquet(f"{run}/table")
     RT.write_text(RT.report_text(stored), f"{run}/text")
     return stored
 
 
+def import_and_report(spark: SparkSession, path: str, out: str, collation: str = R.BINARY_ORDER) -> DataFrame:
+    """A first import and its report: CSV files under ``path`` into the star in ``out``, then every year of that star.
+
+    ``collation`` is the text order of the report's members.  The star begins
+    empty; the report goes to a new folder in ``<out>/reports``, also as text.
+    """
+    import_csv_path(spark, path, out)
+    star = open_star(spark, out)
+    report = R.consolidated_report(star, R.all_years(star), collation=collation, weight=R.WIDE_WEIGHT)
+    return _published(report, f"{out}/reports/{uuid.uuid4().hex}")
+
+
+# --------------------------------------------------------------------------- corrections
+
+def merge_corrections(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stored facts brought up to date from the feed, each with the batch that it comes from."""
+    out = out or work_folder(spark, "merge_corrections")
+    return K.merge_corrections(read_feed(spark, folder), read_star(spark, folder), out).facts
+
+
+def report_revisions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every figure of the report that the feed's corrections change."""
+    out = out or work_folder(spark, "report_revisions")
+    star = read_star(spark, folder)
+    return K.report_revisions(star, K.merge_corrections(read_feed(spark, folder), star, out).star)
+
+
 # --------------------------------------------------------------------------- members
 
 def load_state_dim(spark: SparkSession, folder: str) -> DataFrame:

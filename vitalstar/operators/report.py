@@ -27,6 +27,9 @@ from vitalstar.functions.metrics import (
 from vitalstar.sources.tables import Star
 
 INVALID_YEARS = "Invalid number of years"
+#: Text order by code points, and the type that also holds weights of 10 kg.
+BINARY_ORDER = "UTF8_BINARY"
+WIDE_WEIGHT = "decimal(5,3)"
 
 # grouping_id() values of the four grouping sets over
 # (year, state, gender, education_level_code, mother_education_level).
@@ -128,9 +131,10 @@ def _ranked(df: DataFrame, partition: list[str], order: list[Column]) -> DataFra
     return df.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def _member_order() -> list[Column]:
-    """Members descending in binary order, nulls first, ties by code ascending."""
-    return [F.col("member").desc_nulls_first(), F.col("_code").asc_nulls_first()]
+def _member_order(collation: str) -> list[Column]:
+    """Members descending in the text order, nulls first; what it holds equal in binary order, then by code ascending."""
+    by_code = [F.col("member").desc_nulls_first(), F.col("_code").asc_nulls_first()]
+    return by_code if collation == BINARY_ORDER else [F.collate("member", collation).desc_nulls_first(), *by_code]
 
 
 def section_rows(
@@ -139,6 +143,7 @@ def section_rows(
     not_stated: int = M.EDUCATION_NOT_STATED,
     pre_aggregated: bool = False,
     years: DataFrame | None = None,
+    collation: str = BINARY_ORDER,
 ) -> DataFrame:
     """All four report sections for every non-null year of ``wide``, in one aggregate.
 
@@ -190,11 +195,11 @@ def section_rows(
         | ((F.col("section") == M.SECTION_EDUCATION) & F.col("_code").isNotNull()
            & (F.col("_code") != F.lit(not_stated)))
     )
-    return _ranked(rows.filter(keep), ["year", "section"], _member_order())
+    return _ranked(rows.filter(keep), ["year", "section"], _member_order(collation))
 
 
-def _finish(rows: DataFrame, lead: list[str]) -> DataFrame:
-    return rows.select(*[F.col(c) for c in lead], *finish_metrics())
+def _finish(rows: DataFrame, lead: list[str], *weight: str) -> DataFrame:
+    return rows.select(*[F.col(c) for c in lead], *finish_metrics(*weight))
 
 
 def report_from_wide(
@@ -203,38 +208,66 @@ def report_from_wide(
     threshold: int = M.STATE_BIRTHS_THRESHOLD,
     not_stated: int = M.EDUCATION_NOT_STATED,
     pre_aggregated: bool = False,
+    collation: str = BINARY_ORDER,
+    weight: str = "decimal(4,3)",
 ) -> DataFrame:
     """The consolidated report over wide rows (or partial-metric cells).
 
     When ``years`` (a one-column DataFrame of report years) is given, each of
     those years without rows still gets a section-4 total of null metrics.
+    ``collation`` is the text order of members, such as ``UNICODE`` or ``es``.
     """
-    rows = _finish(section_rows(wide, threshold, not_stated, pre_aggregated, years),
-                   ["year", "section", "position", "member"])
+    rows = _finish(section_rows(wide, threshold, not_stated, pre_aggregated, years, collation),
+                   ["year", "section", "position", "member"], weight)
     return rows.select(*M.REPORT_COLUMNS)
 
 
+def _report_view(star: Star, n) -> tuple[DataFrame, DataFrame] | None:
+    """Wide rows and year rows of the first ``n`` years; None without such a year."""
+    rng = year_range(star.year, n)
+    if rng is None:
+        return None
+    in_range = F.col("year").between(*map(F.lit, rng))
+    years = star.year.filter(in_range)
+    return star_view(Star(star.state, years, star.education, star.births.filter(in_range))), years.select("year")
+
+
 def consolidated_report(
     star: Star,
     n=M.DEFAULT_REPORT_YEARS,
     threshold: int = M.STATE_BIRTHS_THRESHOLD,
     not_stated: int = M.EDUCATION_NOT_STATED,
     keep_empty_years: bool = True,
+    **form: str,
 ) -> DataFrame:
     """The flagship report over the first ``n`` years of the star.
 
     ``keep_empty_years=False`` leaves out years without facts entirely (the
-    draft variant); those years still count towards ``n``.
+    draft variant); those years still count towards ``n``.  ``form`` can name a
+    ``collation`` and the type of a ``weight`` (see ``report_from_wide``).
     """
-    rng = year_range(star.year, n)
-    spark = star.births.sparkSession
-    if rng is None:
-        return spark.createDataFrame([], M.REPORT_SCHEMA)
-    lo, hi = rng
-    in_range = F.col("year").between(F.lit(lo), F.lit(hi))
-    sub = Star(star.state, star.year.filter(in_range), star.education, star.births.filter(in_range))
-    years = sub.year.select("year") if keep_empty_years else None
-    return report_from_wide(star_view(sub), years, threshold, not_stated)
+    found = _report_view(star, n)
+    if found is None:
+        empty = star.births.sparkSession.createDataFrame([], M.REPORT_SCHEMA)
+        return empty.select(*[F.col(c).cast(form["weight"]).alias(c) if "weight" in form and c.endswith("birth_weight")
+                              else F.col(c) for c in M.REPORT_COLUMNS])
+    view, years = found
+    return report_from_wide(view, years if keep_empty_years else None, threshold, not_stated, **form)
+
+
+def all_years(star: Star) -> int:
+    """The number of calendar years from the first stored year to the last."""
+    lo, hi = year_bounds(star.year).first()
+    return 0 if lo is None else hi - lo + 1
+
+
+def report_lines(star: Star, n) -> DataFrame:
+    """The report's lines without their order, education levels known by code: year, section, member, metrics."""
+    found = _report_view(star, n)
+    if found is None:
+        return star.births.sparkSession.createDataFrame([], M.REPORT_SCHEMA).drop("position")
+    rows = _finish(section_rows(found[0], years=found[1]), ["year", "section", "member", "_code"], WIDE_WEIGHT)
+    return rows.withColumn("member", F.coalesce(F.col("_code").cast("string"), "member")).drop("_code")
 
 
 def report_years_with_data(star: Star, n=M.DEFAULT_REPORT_YEARS, **kw) -> DataFrame:
