@@ -17,10 +17,8 @@ batch id, or a landed file), are:
 How it scales: rows are first reduced to distinct (batch, code, name) and
 (batch, code, label) pairs and to per-(batch, fact key) counts with map-side
 partial aggregation; the rules are evaluated on those small tables, joined
-with the dimensions, and the flags are joined back to the rows on their keys.
-No step collects a batch or a key into a single task: a batch holding a third
-of all rows only shows up as a large partition of a shuffle join, which
-adaptive execution splits.
+with the dimensions, and count the rows behind each pair or key.  Nothing is
+joined back to the rows, and no step collects a batch or a key into one task.
 """
 
 from __future__ import annotations
@@ -131,61 +129,60 @@ def fact_key_flags(rows: DataFrame, batch: list[str], facts: DataFrame) -> DataF
     )
 
 
-def row_flags(rows: DataFrame, batch: list[str], state_dim: DataFrame,
-              education_dim: DataFrame, facts: DataFrame) -> DataFrame:
-    """The delivered rows with one boolean column per load rule (named as in ``RULES``).
+def _any_null(columns: list[str]) -> Column:
+    out = F.lit(False)
+    for c in columns:
+        out = out | F.col(c).isNull()
+    return out
 
-    Each batch is judged alone against the stored star.  Also adds ``nn_state``
-    and ``nn_mother_education_level`` (the excusable-null part of not_null).
-    """
-    s = member_pair_flags(rows, batch, "state_abbreviation", "state", state_dim, "state_name")
-    e = member_pair_flags(rows, batch, "education_level_code", "mother_education_level",
-                          education_dim, "education_label")
-    k = fact_key_flags(rows, batch, facts)
-    r = rows.alias("r")
-    j = (
-        r.join(s.alias("s"), _ns_eq("r", "s", batch + ["state_abbreviation", "state"]), "left")
-        .join(e.alias("e"), _ns_eq("r", "e", batch + ["education_level_code", "mother_education_level"]),
-              "left")
-        .join(k.alias("k"), _and([F.col(f"r.{c}") == F.col(f"k.{c}") for c in batch + M.FACT_KEY]),
-              "left")
-    )
-    hard = F.lit(False)
-    for c in HARD_NOT_NULL:
-        hard = hard | F.col(f"r.{c}").isNull()
-    flags = {
-        "not_null": hard | F.col("s.nn_state") | F.col("e.nn_mother_education_level"),
-        "domain": F.col("r.gender").isNotNull() & ~F.col("r.gender").isin(*M.GENDER_CODES),
-        "length": F.coalesce(over_length(F.col("r.state"), M.TEXT_LIMITS["state"]), F.lit(False))
-        | F.coalesce(over_length(F.col("r.state_abbreviation"), M.TEXT_LIMITS["state_abbreviation"]),
-                     F.lit(False))
-        | F.coalesce(over_length(F.col("r.mother_education_level"),
-                                 M.TEXT_LIMITS["mother_education_level"]), F.lit(False)),
-        "primary_key": F.coalesce((F.col("k.rows") > 1) | F.col("k.stored"), F.lit(False)),
-        "state_name": F.col("s.state_name"),
-        "education_label": F.col("e.education_label"),
-        "unique": F.col("s.uniq_state") | F.col("e.uniq_mother_education_level"),
-    }
-    return j.select(
-        "r.*",
-        *[F.coalesce(v, F.lit(False)).alias(f"v_{name}") for name, v in flags.items()],
-        F.coalesce(F.col("s.nn_state"), F.lit(False)).alias("nn_state"),
-        F.coalesce(F.col("e.nn_mother_education_level"), F.lit(False)).alias("nn_mother_education_level"),
-    )
+
+def _too_long() -> Column:
+    """Whether a name, code or label exceeds its length."""
+    out = F.lit(False)
+    for c in ("state", "state_abbreviation", "mother_education_level"):
+        out = out | F.coalesce(over_length(F.col(c), M.TEXT_LIMITS[c]), F.lit(False))
+    return out
+
+
+def _wrong_gender() -> Column:
+    return F.col("gender").isNotNull() & ~F.col("gender").isin(*M.GENDER_CODES)
 
 
 def batch_violations(rows: DataFrame, batch: list[str], state_dim: DataFrame,
                      education_dim: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row per batch and broken rule: the batch columns, rule, violations (rows)."""
-    flagged = row_flags(rows, batch, state_dim, education_dim, facts)
-    counts = flagged.groupBy(*batch).agg(
-        *[F.sum(F.col(f"v_{r}").cast("bigint")).alias(r) for r in RULES]
-    )
-    stack = ", ".join(f"'{r}', `{r}`" for r in RULES)
-    return (
-        counts.select(*batch, F.expr(f"stack({len(RULES)}, {stack}) AS (rule, violations)"))
-        .filter(F.col("violations") > 0)
+    """One row per batch and broken rule: the batch columns, rule, violations (rows).
+
+    Each batch is judged alone against the stored star.  Most rules depend on a
+    row's area and education level only, so they are decided once per distinct
+    combination in a batch and count its rows; no flag goes back to the rows.
+    """
+    state, education = ["state_abbreviation", "state"], ["education_level_code", "mother_education_level"]
+    members = rows.groupBy(*batch, *state, *education).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(_any_null(HARD_NOT_NULL)).alias("_nulls"),
+        F.count_if(_wrong_gender()).alias("_genders"),
     )
+    s = member_pair_flags(rows, batch, *state, state_dim, "state_name")
+    e = member_pair_flags(rows, batch, *education, education_dim, "education_label")
+    judged = members.alias("r").join(s.alias("s"), _ns_eq("r", "s", batch + state)).join(
+        e.alias("e"), _ns_eq("r", "e", batch + education)).select(
+        "r.*", "nn_state", "nn_mother_education_level", "state_name", "education_label", "uniq_state", "uniq_mother_education_level")
+
+    def all_rows(broken: Column) -> Column:
+        return F.when(broken, F.col("_rows")).otherwise(0)
+
+    counts = {
+        "not_null": F.when(F.col("nn_state") | F.col("nn_mother_education_level"), F.col("_rows")).otherwise(F.col("_nulls")),
+        "domain": F.col("_genders"),
+        "length": all_rows(_too_long()),
+        "state_name": all_rows(F.col("state_name")),
+        "education_label": all_rows(F.col("education_label")),
+        "unique": all_rows(F.col("uniq_state") | F.col("uniq_mother_education_level")),
+    }
+    per_batch = judged.groupBy(*batch).agg(*[F.sum(c).alias(rule) for rule, c in counts.items()])
+    keys = fact_key_flags(rows, batch, facts).filter((F.col("rows") > 1) | F.col("stored")).groupBy(*batch).agg(
+        F.sum("rows").alias("violations")).select(*batch, F.lit("primary_key").alias("rule"), "violations")
+    return per_batch.unpivot(batch, list(counts), "rule", "violations").filter(F.col("violations") > 0).unionByName(keys)
 
 
 def batch_rules_broken(rows: DataFrame, batch: list[str], state_dim: DataFrame,
@@ -201,17 +198,10 @@ def batch_rules_broken(rows: DataFrame, batch: list[str], state_dim: DataFrame,
     code is new and unnamed in the batch is not counted (an in-order load
     decides it later against the deliveries accepted before).
     """
-    hard = F.lit(False)
-    for c in HARD_NOT_NULL:
-        hard = hard | F.col(c).isNull()
-    length = F.lit(False)
-    for c in ("state", "state_abbreviation", "mother_education_level"):
-        length = length | F.coalesce(over_length(F.col(c), M.TEXT_LIMITS[c]), F.lit(False))
-    domain = F.col("gender").isNotNull() & ~F.col("gender").isin(*M.GENDER_CODES)
     per_row = rows.groupBy(*batch).agg(
-        F.max(hard.cast("int")).alias("not_null"),
-        F.max(domain.cast("int")).alias("domain"),
-        F.max(length.cast("int")).alias("length"),
+        F.max(_any_null(HARD_NOT_NULL).cast("int")).alias("not_null"),
+        F.max(_wrong_gender().cast("int")).alias("domain"),
+        F.max(_too_long().cast("int")).alias("length"),
     )
     s = member_pair_flags(rows, batch, "state_abbreviation", "state", state_dim, "state_name")
     e = member_pair_flags(rows, batch, "education_level_code", "mother_education_level",
