@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -42,6 +43,15 @@ NOTICES = (
     ("permission is hereby granted free of charge to any person obtaining a copy", "mit"),
     ("redistribution and use in source and binary forms with or without modification", "bsd"),
     ("mozilla public license version", "mpl"),
+    ("gnu affero general public license", "agpl"),
+    ("eclipse public license version", "epl"),
+    ("boost software license version", "bsl"),
+    ("european union public licence", "eupl"),
+    ("common development and distribution license", "cddl"),
+    ("permission to use copy modify and or distribute this software for any purpose", "isc"),
+    ("this software is provided as is without any express or implied warranty", "zlib"),
+    ("this is free and unencumbered software released into the public domain", "unlicense"),
+    ("to the extent possible under law the author has waived all copyright", "cc0"),
     ("all rights reserved", "proprietary"),
 )
 #: One edit is allowed for so many letters of a notice.
@@ -94,6 +104,8 @@ def fuzzy_notices(words: bytes, notices: tuple[Notice, ...]) -> list[Match]:
     found: dict[tuple[str, int, int], Match] = {}
     for notice in notices:
         done = -1
+        # Texts that repeat a phrase show the same surroundings again and again.
+        verified: dict[bytes, regex.Match | None] = {}
         starts = set()
         for offset, piece in notice.pieces:
             at = words.find(piece)
@@ -106,10 +118,11 @@ def fuzzy_notices(words: bytes, notices: tuple[Notice, ...]) -> list[Match]:
             # Whole words show by the spaces around them.
             margin = notice.edits + notice.whole
             low = max(0, start - margin)
-            # Bytes stand for themselves here, so that offsets agree.
-            window = words[low:start + len(notice.text) + margin].decode("latin-1")
-            m = notice.pattern.search(window)
-            if m:
+            window = words[low:start + len(notice.text) + margin]
+            if window not in verified:
+                # Bytes stand for themselves here, so that offsets agree.
+                verified[window] = notice.pattern.search(window.decode("latin-1"))
+            if m := verified[window]:
                 match = Match(notice.label, low + m.start(), low + m.end(), sum(m.fuzzy_counts), len(notice.text))
                 found[(match.label, match.start, match.end)] = match
                 done = match.end
@@ -126,10 +139,18 @@ def scan(text: str | None, phrases=PHRASES, notices=NOTICES) -> tuple[int, list[
     """Number of words, phrases as (label, first word) and notices whose spans count words, end exclusive."""
     split = utf8(text).translate(TO_WORDS).split()
     words = b" " + b" ".join(split) + b" "
-    exact = [(label, words.count(b" ", 0, at)) for phrase, label in phrases for at in places(words, phrase.encode())]
-    fuzzy = [m._replace(start=words.count(b" ", 0, m.start + 1) - 1, end=words.count(b" ", 0, m.end))
-             for m in fuzzy_notices(words, prepared(notices))]
-    return len(split), exact, fuzzy
+    found = [(label, at) for phrase, label in phrases for at in places(words, phrase.encode())]
+    fuzzy = fuzzy_notices(words, prepared(notices))
+    if not found and not fuzzy:
+        return len(split), [], []
+    # A word's number is the number of spaces before it.
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+
+    def number(at: int) -> int:
+        return int(np.searchsorted(spaces, at))
+
+    return (len(split), [(label, number(at)) for label, at in found],
+            [m._replace(start=number(m.start + 1) - 1, end=number(m.end)) for m in fuzzy])
 
 
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

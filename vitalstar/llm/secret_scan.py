@@ -4,17 +4,19 @@ A worklist starts with the text itself.  Each layer is searched for secrets and
 for encoded stretches: percent-encoding, Unicode escapes, base64 and, within
 base64, compressed data.  What a stretch decodes to becomes a layer of its own,
 until nothing is left to decode; a layer that repeats one it lies in is a cycle
-and is not taken up again.  Secrets
-of a decoded layer are reported where their encoded form stands in the text.
+and is not taken up again.  The newest layer is done with before the next is
+decoded, so large data is never held whole.  Secrets of a decoded layer are
+reported where their encoded form stands in the text.
 """
 
 from __future__ import annotations
 
 import base64
+import codecs
 import re
 import zlib
 from bisect import bisect_right
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
@@ -35,17 +37,24 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 TOKEN = re.compile(r"\S+")
-PERCENT_UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+#: An encoded percent sign may itself be encoded, any number of times; all of that is undone at once.
+PERCENT_UNIT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+PERCENT_CODE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 ESCAPED_UNIT = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 #: May be wrapped at any width: single line breaks do not end it.
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
 LINE = re.compile(r"[^\r\n]+")
+SLASH = re.compile("/(?=.)")
 #: How gzip and zlib data begin in base64.
 COMPRESSED = ("H4sI", "eAE", "eF4", "eJw", "eNo")
 URL_SAFE = str.maketrans("-_", "+/")
-#: Compressed data is read in blocks of this size, each scanned with the end of the last one.
+#: Compressed data is read in blocks of this size, each scanned with the end of the last one: so many
+#: characters, or more where an unbroken stretch, which may be encoded, runs over the edge.
 BLOCK = 1 << 24
 OVERLAP = 4096
+BREAKS = (" ", "\t", "\n\n", "\n\r\n")
+#: Letters of base64 that show whether compressed data really begins there.
+OPENING = 256
 
 #: Where characters [start, end) of a layer stand in the original text.
 Place = Callable[[int, int], tuple[int, int]]
@@ -79,7 +88,7 @@ def _unescape(text: str, at: int, units: re.Pattern[str], decode: Callable[[str]
 
 
 def _percent(run: str) -> str:
-    return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+    return bytes.fromhex("".join(PERCENT_CODE.findall(run))).decode("utf-8", "replace")
 
 
 def _escape(run: str) -> str:
@@ -96,17 +105,30 @@ def _as_text(data: bytes) -> tuple[str, int]:
 
 def _inflated(data: bytes) -> Iterator[tuple[str, int]]:
     """Blocks of text from zlib or gzip data and how many bytes they took; nothing if broken from the start."""
-    reader, tail, size = zlib.decompressobj(47), b"", len(data)
+    reader, tail, size = zlib.decompressobj(47), "", len(data)
+    text = codecs.getincrementaldecoder("utf-8")("replace")
     try:
         while data and not reader.eof:
-            block = reader.decompress(data, BLOCK)
+            block = tail + text.decode(reader.decompress(data, BLOCK))
             data = reader.unconsumed_tail
-            yield (tail + block).decode("utf-8", "replace"), size - len(data) - len(reader.unused_data)
-            tail = block[-OVERLAP:]
+            yield block, size - len(data) - len(reader.unused_data)
+            tail = block[min(len(block) - OVERLAP, max(map(block.rfind, BREAKS)) + 1):] if len(block) > OVERLAP else block
     except zlib.error:
         return
 
 
+def _opens(letters: str) -> bool:
+    """Whether the base64 letters begin like compressed data and go on like it."""
+    if not letters.startswith(COMPRESSED):
+        return False
+    head = letters[:OPENING]
+    try:
+        zlib.decompressobj(47).decompress(base64.b64decode(head[:len(head) // 4 * 4]), 1 << 16)
+    except zlib.error:
+        return False
+    return True
+
+
 def decoded_layers(text: str) -> Iterator[tuple[str, str, Place]]:
     """(encoding, decoded text, place in ``text``) for each encoded stretch of one layer."""
     for name, units, decode in (("url", PERCENT_UNIT, _percent), ("unicode", ESCAPED_UNIT, _escape)):
@@ -120,14 +142,14 @@ def decoded_layers(text: str) -> Iterator[tuple[str, str, Place]]:
 
 
 def _base64_layers(text: str, start: int, end: int) -> Iterator[tuple[str, str, Place]]:
-    """What a run of base64 lines holds; its data may begin with any of the lines."""
+    """What a run of base64 lines holds; its data may begin with any of the lines or, as in addresses, after a slash."""
     lines = [m.span() for m in LINE.finditer(text, start, end)]
     joined = "".join([text[a:b] for a, b in lines]).rstrip("=").translate(URL_SAFE)
     firsts = [0, *accumulate(b - a for a, b in lines[:-1])]
     aligned = set()
-    for first in firsts:
-        packed = joined.startswith(COMPRESSED, first)
-        # Lines a multiple of four letters apart decode alike.
+    for first in sorted({*firsts, *(m.end() for m in SLASH.finditer(joined))}):
+        packed = _opens(joined[first:first + OPENING])
+        # Starts a multiple of four letters apart decode alike.
         if first % 4 in aligned and not packed:
             continue
         token = joined[first:]
@@ -141,8 +163,10 @@ def _base64_layers(text: str, start: int, end: int) -> Iterator[tuple[str, str,
 
         if first % 4 not in aligned:
             aligned.add(first % 4)
-            value, width = _as_text(data)
-            yield "base64", value, partial(place, width=width)
+            # Compressed data is no text before it is inflated.
+            if not packed:
+                value, width = _as_text(data)
+                yield "base64", value, partial(place, width=width)
         if packed:
             for block, used in _inflated(data):
                 yield "base64+zip", block, lambda a, b, p=place, n=max(1, used): p(0, n)
@@ -154,22 +178,29 @@ def secrets(text: str | None) -> tuple[list[Span], list[Span]]:
         return [], []
     base = plain_secrets(text)
     hidden: dict[Span, None] = {}
+
+    def opened(path: str, layer: str, place: Place, seen: frozenset[bytes]) -> tuple:
+        """A layer at work: what it shows plainly, and the layers still to be decoded from it."""
+        return path, place, seen, plain_secrets(layer), decoded_layers(layer)
+
     # Each layer comes with the marks of those it lies in; meeting one of them again is a cycle.
-    work: deque[tuple[str, str, Place, frozenset[bytes]]] = deque(
-        [("", text, lambda a, b: (a, b), frozenset([xxhash.xxh3_128_digest(utf8(text))]))])
+    work = [opened("", text, lambda a, b: (a, b), frozenset([xxhash.xxh3_128_digest(utf8(text))]))]
     while work:
-        path, layer, place, seen = work.popleft()
-        known = plain_secrets(layer)
-        for encoding, value, within in decoded_layers(layer):
-            mark = xxhash.xxh3_128_digest(utf8(value))
-            if mark in seen:
-                continue
-            for kind, start, end in plain_secrets(value):
-                a, b = within(start, end)
-                # What the layer shows plainly has been reported already.
-                if not any(k == kind and s < b and a < e for k, s, e in known):
-                    hidden[(f"{path}{encoding}.{kind}", *place(a, b))] = None
-            work.append((f"{path}{encoding}.", value, lambda x, y, w=within, p=place: p(*w(x, y)), seen | {mark}))
+        path, place, seen, known, layers = work[-1]
+        encoding, value, within = next(layers, (None, "", None))
+        if encoding is None:
+            work.pop()
+            continue
+        mark = xxhash.xxh3_128_digest(utf8(value))
+        if mark in seen:
+            continue
+        inner = opened(f"{path}{encoding}.", value, lambda x, y, w=within, p=place: p(*w(x, y)), seen | {mark})
+        for kind, start, end in inner[3]:
+            a, b = within(start, end)
+            # What the layer shows plainly has been reported already.
+            if not any(k == kind and s < b and a < e for k, s, e in known):
+                hidden[(f"{path}{encoding}.{kind}", *place(a, b))] = None
+        work.append(inner)
     return base, list(hidden)
 
 
