@@ -9,6 +9,7 @@ good, which replaces the demand that every rule must pass.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from operator import eq
@@ -26,11 +27,16 @@ CAPITALS = bytes(range(65, 91))
 #: Words in a window; a window found twice marks its words as repeated.
 WINDOW = 8
 
-#: Rules are written so that good documents seldom fail them; estimates stay below this.
-MAX_FALSE_ALARM = 0.01
+#: Words without any letter.
+BARE = re.compile(rb"(?<!\S)[^A-Za-z\x80-\xff\s]+(?!\S)")
+
+#: Where estimates start: the share of good documents, and how often a rule votes bad on good and on bad ones.
+GOOD_SHARE, FALSE_ALARM, HIT = 0.9, 0.05, 0.5
+#: What a rule is taken for before it has voted, and the number of votes that this counts for.
+UNSEEN_FALSE_ALARM, UNSEEN_HIT, UNSEEN_VOTES = 0.02, 0.3, 10
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "n_lines long, n_capitals long, n_marks long, n_distinct_words long, n_stutters long")
+            "n_lines long, n_capitals long, n_marks long, n_distinct_words long, n_stutters long, n_bare_words long")
 
 
 @dataclass(frozen=True)
@@ -47,16 +53,18 @@ class Rule:
         return F.when(value <= self.good, 1).when(value > self.bad, -1).otherwise(0)
 
 
-#: Measures are SQL expressions over the measured columns.
+#: Measures are SQL expressions over the measured columns.  Several rules see each kind of junk, so that
+#: none has to be right by itself.
 RULES = (
     Rule("symbols", "n_symbols / n_words", 0.02, 0.15),
-    Rule("capitals", "n_capitals / word_chars", 0.15, 0.4),
+    Rule("bare_words", "n_bare_words / n_words", 0.1, 0.2),
+    Rule("capitals", "n_capitals / word_chars", 0.1, 0.3),
     Rule("exclamation", "n_marks / n_words", 0.05, 0.3),
-    Rule("repeated_lines", "n_dup_lines / n_lines", 0.1, 0.5),
-    Rule("repeated_passages", "n_repeat_words / n_words", 0.1, 0.3),
-    Rule("variety", "1 - n_distinct_words / least(n_words, 300)", 0.6, 0.8),
-    Rule("stutter", "n_stutters / n_words", 0.05, 0.3),
-    Rule("word_length", "abs(word_chars / n_words - 7)", 3.5, 6.0),
+    Rule("repeated_lines", "n_dup_lines / n_lines", 0.05, 0.2),
+    Rule("repeated_passages", "n_repeat_words / n_words", 0.05, 0.15),
+    Rule("variety", "1 - n_distinct_words / least(n_words, 300)", 0.25, 0.4),
+    Rule("stutter", "n_stutters / n_words", 0.03, 0.1),
+    Rule("word_length", "abs(word_chars / n_words - 5.25)", 1.25, 1.75),
 )
 
 
@@ -85,7 +93,7 @@ def measures(text: str | None) -> tuple[int, ...]:
         len(words), len(text or "") - blank, len(data) - len(data.translate(None, SYMBOLS)),
         len(filled) - len(set(filled)), repeated_words(words), len(lines),
         len(data) - len(data.translate(None, CAPITALS)), data.count(b"!"), len(set(words)),
-        sum(map(eq, words, words[1:])),
+        sum(map(eq, words, words[1:])), len(BARE.findall(data)),
     )
 
 
@@ -119,29 +127,30 @@ class VoteModel:
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> VoteModel:
     """Expectation-maximisation on distinct vote patterns and how many documents have each.
 
-    Abstaining says nothing either way.  The start takes a document with any bad
-    vote as likely bad, which settles which of the two groups is the good one;
-    a rule may never vote bad on good documents more often than on bad ones.
+    Abstaining says nothing either way.  The start takes every rule for equally
+    good, so at first the votes are counted; then rules that others bear out
+    gain weight, and one that votes bad alone can be overruled.  A rule's bad
+    vote always speaks against a document: it is taken to come at least twice
+    as often on bad ones, which settles which of the two groups is the good one.
     """
-    if not counts.sum():
-        n = patterns.shape[1]
-        return VoteModel(0.9, (0.01,) * n, (0.5,) * n)
-    good = np.where((patterns == -1).any(axis=1), 0.2, 0.98)
-    for _ in range(rounds):
+    n = patterns.shape[1]
+    share, alarm, hit = GOOD_SHARE, np.full(n, FALSE_ALARM), np.full(n, HIT)
+    good = None
+    for _ in range(rounds if counts.sum() else 0):
         before = good
+        odds = np.log(share / (1 - share)) + np.where(
+            patterns == 1, np.log((1 - alarm) / (1 - hit)), np.where(patterns == -1, np.log(alarm / hit), 0)).sum(axis=1)
+        good = 1 / (1 + np.exp(-odds))
         weight = counts * good, counts * (1 - good)
         share = np.clip(weight[0].sum() / counts.sum(), 0.05, 0.995)
         rates = []
-        for w in weight:
+        for w, unseen in zip(weight, (UNSEEN_FALSE_ALARM, UNSEEN_HIT)):
             bad = (w[:, None] * (patterns == -1)).sum(axis=0)
             voted = (w[:, None] * (patterns != 0)).sum(axis=0)
-            rates.append((bad + 0.1) / (voted + 1))
-        alarm = np.clip(rates[0], 1e-4, MAX_FALSE_ALARM)
-        hit = np.clip(rates[1], 2 * alarm, 0.99)
-        odds = np.log(share / (1 - share)) + np.where(
-            patterns == 1, np.log((1 - alarm) / (1 - hit)), np.where(patterns == -1, np.log(alarm / hit), 0)).sum(axis=1)
-        good = 1 / (1 + np.exp(-odds))
-        if np.abs(good - before).max() < 1e-6:
+            rates.append((bad + unseen * UNSEEN_VOTES) / (voted + UNSEEN_VOTES))
+        alarm = np.clip(rates[0], 1e-4, 0.4)
+        hit = np.clip(rates[1], 2 * alarm, 0.95)
+        if before is not None and np.abs(good - before).max() < 1e-6:
             break
     return VoteModel(float(share), tuple(map(float, alarm)), tuple(map(float, hit)))
 
