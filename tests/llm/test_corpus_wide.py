@@ -190,11 +190,10 @@ def test_mix_meets_its_targets(spark, make_docs, odd_texts):
     assert source_mix.mixed_sizes(make_docs([])).count() == 0
 
 
-def test_scores_equal_direct_backoff(spark, make_docs, odd_texts, monkeypatch):
+def test_scores_equal_direct_backoff(spark, make_docs, odd_texts):
     # Beside so many words, all others are rare.
     texts = ["the cat sat on the mat", "the cat ran on", "a dog sat on the cat", "lone words here", *odd_texts,
              "many " * 2_500_000]
-    monkeypatch.setattr(ngram_scores, "PART_WORDS", 1 << 19)
     rows = {r["doc_id"]: r for r in ngram_scores.log_likelihood(make_docs(texts)).collect()}
     words = [split_words(t) for t in texts]
     unigrams = Counter(w for own in words for w in own)
@@ -215,6 +214,13 @@ def test_scores_equal_direct_backoff(spark, make_docs, odd_texts, monkeypatch):
     assert ngram_scores.log_likelihood(make_docs([])).count() == 0
 
 
+def test_repeated_rows_score_alike_and_vouch_for_nothing(make_docs):
+    docs = make_docs(["one two three", "one two four", None]).selectExpr("*", "1 AS word", "2 AS document", "3 AS known")
+    rows = ngram_scores.log_likelihood(docs.unionAll(docs).unionAll(docs.filter("doc_id = 1"))).collect()
+    assert sorted((r["doc_id"], r["n_known_pairs"]) for r in rows) == [(0, 1)] * 2 + [(1, 1)] * 3 + [(2, 0)] * 2
+    assert len({round(r["log_score"], 9) for r in rows}) == 3
+
+
 def test_vector_links_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 16))
