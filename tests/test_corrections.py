@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitalstar import model as M
 from vitalstar.operators import report as R
@@ -96,3 +97,15 @@ def test_members_follow_the_language_order(spark):
     assert order() == ["Ähren", "apfel", "Zell", "Bern"]
     assert order(collation="de") == ["Zell", "Bern", "apfel", "Ähren"]
     assert R.consolidated_report(star, 0, weight=R.WIDE_WEIGHT).schema["avg_average_birth_weight"].dataType.precision == 5
+
+
+def test_vintages_equal_reports_over_what_had_arrived(spark, small_dir, scratch):
+    feed, star = read_feed(spark, small_dir), read_star(spark, small_dir)
+    first, last = feed.agg(F.min(F.year("arrived_at")), F.max(F.year("arrived_at"))).first()
+    rows = K.report_vintages(feed, star, f"{scratch}/vintages").collect()
+    assert {r["as_of_year"] for r in rows} == set(range(first, last + 1))
+    for year in (first, (first + last) // 2, last):
+        then = K.merge_corrections(feed.filter(F.year("arrived_at") <= year), star, f"{scratch}/{year}").star
+        want = R.consolidated_report(then, R.all_years(then), weight=R.WIDE_WEIGHT).collect()
+        assert sorted(str(tuple(r)[1:]) for r in rows if r["as_of_year"] == year) == sorted(str(tuple(r)) for r in want)
+    assert K.report_vintages(feed.limit(0), star, f"{scratch}/none").count() == 0

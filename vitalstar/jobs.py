@@ -362,6 +362,12 @@ def report_revisions(spark: SparkSession, folder: str, out: str | None = None) -
     return K.report_revisions(star, K.merge_corrections(read_feed(spark, folder), star, out).star)
 
 
+def report_vintages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The report over the corrected facts as it stood at the end of each year of deliveries."""
+    out = out or work_folder(spark, "report_vintages")
+    return K.report_vintages(read_feed(spark, folder), read_star(spark, folder), out)
+
+
 # --------------------------------------------------------------------------- members
 
 def load_state_dim(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstar import model as M
 from vitalstar.functions.columns import leap_year
-from vitalstar.operators.report import all_years, report_lines
+from vitalstar.operators import report as R
 from vitalstar.sources.star_store import add_load
 from vitalstar.sources.steps import write_and_read, write_new
 from vitalstar.sources.tables import Star
@@ -104,7 +104,7 @@ def report_revisions(before: Star, after: Star) -> DataFrame:
     line that only one report has gives its values against nulls.
     """
     def figures(star: Star, value: str) -> DataFrame:
-        lines = report_lines(star, all_years(star))
+        lines = R.report_lines(star, R.all_years(star))
         values = [F.col(m).cast("decimal(22,3)").alias(m) for m in M.METRIC_COLUMNS]
         return lines.select("year", "section", "member", *values).unpivot(
             ["year", "section", "member"], M.METRIC_COLUMNS, "metric", value).filter(F.col(value).isNotNull())
@@ -116,3 +116,42 @@ def report_revisions(before: Star, after: Star) -> DataFrame:
         same_line = same_line & F.col(f"b.{name}").eqNullSafe(F.col(f"a.{name}"))
     return old.join(new, same_line, "full").filter(~F.col("value_before").eqNullSafe(F.col("value_after"))).select(
         *[F.coalesce(f"b.{name}", f"a.{name}").alias(name) for name in key], "value_before", "value_after")
+
+
+def _each_year(since: Column, until: Column) -> Column:
+    """The calendar years from ``since`` to ``until``; none if they are the wrong way round."""
+    return F.when(since <= until, F.sequence(since, until))
+
+
+def report_vintages(feed: DataFrame, star: Star, folder: str) -> DataFrame:
+    """The consolidated report as it stood at the end of each calendar year (UTC) of deliveries.
+
+    Each report is over the star as ``merge_corrections`` would leave it with
+    the rows that had arrived by then; ``as_of_year`` tells them apart.  A fact
+    is kept once for each span of years in which it was the newest, and all
+    reports come from one aggregate.  Without deliveries there is no report.
+    """
+    schema = ["as_of_year", *M.REPORT_COLUMNS]
+    first, last = feed.agg(F.min(F.year("arrived_at")), F.max(F.year("arrived_at"))).first()
+    if first is None:
+        return R.consolidated_report(star, 0, weight=R.WIDE_WEIGHT).withColumn("as_of_year", F.lit(0)).select(*schema)
+    rows = row_faults(feed, star).filter(F.size("faults") == 0)
+    newest = write_and_read(
+        rows.groupBy(*M.FACT_KEY, F.year("arrived_at").alias("since")).agg(
+            F.max(F.struct("arrived_at", "batch_id", *M.MEASURES)).alias("newest"))
+        .select(*M.FACT_KEY, *[F.col(f"newest.{m}") for m in M.MEASURES], "since"), f"{folder}/newest-by-year")
+    stored = star.births.select(*M.FACT_COLUMNS, F.lit(first - 1).alias("since"))
+    next_one = F.lead("since", 1, last + 1).over(Window.partitionBy(*M.FACT_KEY).orderBy("since"))
+    facts = stored.unionByName(newest).withColumn("until", next_one - 1).select(
+        *M.FACT_COLUMNS, F.explode(_each_year(F.greatest("since", F.lit(first)), F.col("until"))).alias("as_of_year"))
+
+    # The report knows one year column, so each year of each report gets a number of its own.
+    known = star.year.select("year", F.lit(first).alias("since")).unionByName(newest.select("year", "since"))
+    years = known.groupBy("year").agg(F.min("since").alias("since")).select(
+        "year", F.explode(_each_year(F.col("since"), F.lit(last))).alias("as_of_year"))
+    # One row per year and report: tiny, so numbering them in one task is fine.
+    numbers = write_and_read(years.withColumn("number", F.row_number().over(Window.orderBy("as_of_year", "year"))), f"{folder}/years")
+    numbered = facts.join(numbers, ["as_of_year", "year"]).withColumn("year", F.col("number")).select(*M.FACT_COLUMNS)
+    only = numbers.select(F.col("number").alias("year"))
+    report = R.report_from_wide(R.star_view(Star(star.state, only, star.education, numbered)), only, weight=R.WIDE_WEIGHT)
+    return report.withColumnRenamed("year", "number").join(numbers, "number").select(*schema)
