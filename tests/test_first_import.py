@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 
 from vitalstar import jobs
+from vitalstar import model as M
 from vitalstar.operators import report as R
 from vitalstar.plans import sql as SQ
 from vitalstar.sources import csv_lines as C
-from vitalstar.sources.csv_files import read_csv_files
+from vitalstar.sources.csv_files import csv_lines_by_year, read_csv_files
 from vitalstar.sources.star_store import open_star
 from vitalstar.sources.tables import read_star
 
@@ -65,3 +67,28 @@ def test_extreme_bounds(spark, small_dir):
     assert n == R.consolidated_report(star, 2147483647).count() > 0
     assert jobs.filter_year_range(spark, small_dir, None, None).count() == 0
     assert jobs.filter_year_range(spark, small_dir).count() == star.year.count()
+
+
+def test_published_files_read_back_unchanged(spark, odd_dir, scratch):
+    lines = jobs.publish_corrected_csv(spark, odd_dir, f"{scratch}/out").collect()
+    wide = R.star_view(open_star(spark, f"{scratch}/out/star"))
+    read = C.typed_rows(C.csv_import(read_csv_files(spark, f"{scratch}/out/files/*")))
+    columns = wide.columns
+    assert sorted(map(str, read.select(*columns).collect())) == sorted(map(str, wide.collect())) and wide.count() > 0
+    files = {int(p.parent.name.split("=")[1]): p for p in Path(scratch, "out", "files").glob("year=*/part-*")}
+    assert set(files) == {r["year"] for r in lines}
+    for year, path in files.items():
+        own = sorted((r["line_no"], r["line"]) for r in lines if r["year"] == year)
+        assert [n for n, _ in own] == list(range(1, len(own) + 1))
+        assert path.read_text(encoding="utf-8") == "".join(f"{line}\n" for _, line in own)
+
+
+def test_published_fields_are_quoted_where_needed(spark):
+    # Made-up names with each character that needs quotes, and one that doesn't.
+    names = ['a "b"', "", " c ", "d,e", "plain"]
+    wide = spark.createDataFrame([(n, f"{i}", 2001, "F", "x", 10 - i, 1, Decimal("28.0"), Decimal("3300.5"))
+                                  for i, n in enumerate(names)], M.WIDE_SCHEMA)
+    lines = [r["line"] for r in csv_lines_by_year(wide).orderBy("line_no").collect()]
+    assert lines[0] == ",".join(M.WIDE_COLUMNS)
+    assert [line.removesuffix(f",{i},2001,F,x,{10 - i},1,28.0,3300.5") for i, line in enumerate(lines[1:])] == [
+        '"a ""b"""', '""', " c ", '"d,e"', "plain"]

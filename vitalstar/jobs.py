@@ -23,7 +23,7 @@ from vitalstar.plans import render as RT
 from vitalstar.plans import sql as SQ
 from vitalstar.session import work_folder
 from vitalstar.sources import csv_lines as C
-from vitalstar.sources.csv_files import read_csv_files
+from vitalstar.sources.csv_files import csv_lines_by_year, read_csv_files, write_csv_files
 from vitalstar.sources.star_store import open_star
 from vitalstar.sources.tables import empty_star, read_csv_lines, read_feed, read_star
 
@@ -362,6 +362,15 @@ def report_revisions(spark: SparkSession, folder: str, out: str | None = None) -
     return K.report_revisions(star, K.merge_corrections(read_feed(spark, folder), star, out).star)
 
 
+def publish_corrected_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The corrected statistics as CSV files, one per year, in ``<out>/files``; one row per line."""
+    out = out or work_folder(spark, "publish_corrected_csv")
+    merged = K.merge_corrections(read_feed(spark, folder), read_star(spark, folder), out)
+    lines = csv_lines_by_year(R.star_view(merged.star))
+    write_csv_files(lines, f"{out}/files")
+    return lines
+
+
 def report_vintages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The report over the corrected facts as it stood at the end of each year of deliveries."""
     out = out or work_folder(spark, "report_vintages")

@@ -1,8 +1,8 @@
-"""CSV files on disk as landed lines, numbered within each file."""
+"""CSV files on disk: read as landed lines, and written from wide rows in the same format."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -26,3 +26,30 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return raw.join(blocks.withColumn("before", before), ["source_file", "block"]).select(
         "source_file", (F.col("before") + F.col("id") - F.col("first_id") + 1).cast("int").alias("line_no"),
         "landed_at", "line").select(*M.CSV_LINES_SCHEMA.names)
+
+
+def _csv_field(name: str) -> Column:
+    """A field as its file shows it: quoted only where its text needs that, nothing for null."""
+    text = F.col(name).cast("string")
+    if name not in M.TEXT_LIMITS:
+        return F.coalesce(text, F.lit(""))
+    needs_quotes = (text == "") | text.rlike('[,"\\r\\n]')
+    return F.coalesce(F.when(needs_quotes, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text), F.lit(""))
+
+
+def csv_lines_by_year(wide: DataFrame) -> DataFrame:
+    """Wide rows as the lines of one CSV file per year, header first: ``year``, ``line_no``, ``line``.
+
+    Lines are ordered by area code, education code, gender and name.  A year has
+    at most one row per area, education level and gender, so each file is small.
+    """
+    order = W.partitionBy("year").orderBy("state_abbreviation", "education_level_code", "gender", "state")
+    rows = wide.select("year", (F.row_number().over(order) + 1).alias("line_no"),
+                       F.concat_ws(",", *map(_csv_field, M.WIDE_COLUMNS)).alias("line"))
+    header = wide.select("year").distinct().select("year", F.lit(1).alias("line_no"), F.lit(",".join(M.WIDE_COLUMNS)).alias("line"))
+    return header.unionByName(rows)
+
+
+def write_csv_files(lines: DataFrame, path: str) -> None:
+    """Write each year's lines, in order, to a file of its own in ``<path>/year=...``, new folders."""
+    lines.repartition("year").sortWithinPartitions("year", "line_no").select("year", "line").write.partitionBy("year").text(path)
