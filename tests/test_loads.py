@@ -9,12 +9,14 @@ import pytest
 import sequential as SQ
 from pyspark.sql import functions as F
 
+from vitalstar import jobs
 from vitalstar import model as M
+from vitalstar.operators import report as R
 from vitalstar.plans import loads as L
 from vitalstar.plans.ordered_load import LoadStopped, ordered_load
 from vitalstar.sources.star_store import open_star
 from vitalstar.sources.steps import finished, write_new
-from vitalstar.sources.tables import read_csv_lines, read_feed, read_star
+from vitalstar.sources.tables import Star, read_csv_lines, read_feed, read_star
 
 
 def _python_star(star):
@@ -54,6 +56,16 @@ def test_load_in_order_matches_sequential_loader(spark, request, scratch, folder
     assert {r.batch_id for r in q.select("batch_id").distinct().collect()} == rejected
 
 
+def test_report_after_loads_covers_the_sequential_loaders_star(spark, small_dir, scratch):
+    _, py = _expected_feed_outcome(read_feed(spark, small_dir), read_star(spark, small_dir))
+    star = Star(spark.createDataFrame([(name, code) for code, name in py.state.items()], M.STATE_SCHEMA),
+                spark.createDataFrame(list(py.years.items()), M.YEAR_SCHEMA),
+                spark.createDataFrame(list(py.edu.items()), M.EDUCATION_SCHEMA),
+                spark.createDataFrame(py.facts, M.FACT_SCHEMA))
+    got = jobs.load_and_report(spark, small_dir, out=scratch)
+    assert _rows(got.fillna("", "member")) == _rows(R.consolidated_report(star, R.all_years(star)).fillna("", "member"))
+
+
 @pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
 def test_load_resumes_after_each_stop(spark, request, scratch, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
