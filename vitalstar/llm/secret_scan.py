@@ -103,15 +103,21 @@ def _as_text(data: bytes) -> tuple[str, int]:
     return data.decode("latin-1"), 1
 
 
-def _inflated(data: bytes) -> Iterator[tuple[str, int]]:
-    """Blocks of text from zlib or gzip data and how many bytes they took; nothing if broken from the start."""
-    reader, tail, size = zlib.decompressobj(47), "", len(data)
+def _inflated(data: bytes) -> Iterator[tuple[str, Callable[[int], int]]]:
+    """Blocks of text from zlib or gzip data; nothing if broken from the start.
+
+    With each comes a function that tells how many bytes it took to reach a
+    character, block by block: what a block repeats of the last one counts there.
+    """
+    reader, tail, size, before = zlib.decompressobj(47), "", len(data), 0
     text = codecs.getincrementaldecoder("utf-8")("replace")
     try:
         while data and not reader.eof:
             block = tail + text.decode(reader.decompress(data, BLOCK))
             data = reader.unconsumed_tail
-            yield block, size - len(data) - len(reader.unused_data)
+            used = max(1, size - len(data) - len(reader.unused_data))
+            yield block, lambda end, carried=len(tail), old=before, new=used: old if end <= carried else new
+            before = used
             tail = block[min(len(block) - OVERLAP, max(map(block.rfind, BREAKS)) + 1):] if len(block) > OVERLAP else block
     except zlib.error:
         return
@@ -169,7 +175,7 @@ def _base64_layers(text: str, start: int, end: int) -> Iterator[tuple[str, str,
                 yield "base64", value, partial(place, width=width)
         if packed:
             for block, used in _inflated(data):
-                yield "base64+zip", block, lambda a, b, p=place, n=max(1, used): p(0, n)
+                yield "base64+zip", block, lambda a, b, p=place, n=used: p(0, n(b))
 
 
 def secrets(text: str | None) -> tuple[list[Span], list[Span]]:
