@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from vitalstar import jobs
 from vitalstar import model as M
 from vitalstar.operators import report as R
 from vitalstar.plans import corrections as K
@@ -109,3 +110,14 @@ def test_vintages_equal_reports_over_what_had_arrived(spark, small_dir, scratch)
         want = R.consolidated_report(then, R.all_years(then), weight=R.WIDE_WEIGHT).collect()
         assert sorted(str(tuple(r)[1:]) for r in rows if r["as_of_year"] == year) == sorted(str(tuple(r)) for r in want)
     assert K.report_vintages(feed.limit(0), star, f"{scratch}/none").count() == 0
+
+
+def test_report_by_area_code_keeps_a_renamed_area_whole(spark, scratch):
+    # Made-up rows: one area under two names, which only together pass the threshold.
+    rows = [(1, dt.datetime(2020, 1, 1), name, "NO", 2001, "F", "None", 1, 150_000, Decimal("30.0"), Decimal("3000.0"))
+            for name in ("North", "Nord")]
+    spark.createDataFrame(rows, M.FEED_SCHEMA).write.parquet(f"{scratch}/{M.FEED_TABLE}.parquet")
+    by_code, by_name = (job(spark, scratch).collect() for job in (jobs.feed_report_by_area_code, jobs.feed_consolidated_report))
+    assert [(r["member"], r["births"]) for r in by_code if r["section"] == 1] == [("NO", 300_000)]
+    assert not [r for r in by_name if r["section"] == 1]
+    assert sorted(map(str, by_name)) == sorted(str(r) for r in by_code if r["section"] > 1)
