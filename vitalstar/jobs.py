@@ -8,6 +8,7 @@ checkpoint folder and return DataFrames read back from what they wrote.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from vitalstar import model as M
 from vitalstar.operators import members as MB
 from vitalstar.operators import profile as P
 from vitalstar.operators import quality as Q
+from vitalstar.operators import repair, suspects
 from vitalstar.operators import report as R
 from vitalstar.plans import corrections as K
 from vitalstar.plans import loads as L
 from vitalstar.plans import render as RT
 from vitalstar.plans import sql as SQ
+from vitalstar.plans import withdrawals
 from vitalstar.session import work_folder
 from vitalstar.sources import csv_lines as C
 from vitalstar.sources.csv_files import csv_lines_by_year, read_csv_files, write_csv_files
@@ -377,6 +380,33 @@ def report_vintages(spark: SparkSession, folder: str, out: str | None = None) ->
     return K.report_vintages(read_feed(spark, folder), read_star(spark, folder), out)
 
 
+def withdraw_deliveries(spark: SparkSession, folder: str, start=datetime(2019, 1, 1, tzinfo=timezone.utc),
+                        end=datetime(2020, 1, 1, tzinfo=timezone.utc), out: str | None = None) -> DataFrame:
+    """Load the feed, then take the batches of a period back out; the batches whose acceptance changes."""
+    out = out or work_folder(spark, "withdraw_deliveries")
+    feed, star = read_feed(spark, folder), read_star(spark, folder)
+    L.load_feed_in_order(feed, star, f"{out}/loaded")
+    return withdrawals.withdraw_deliveries(feed, star, f"{out}/loaded", f"{out}/withdrawn", start, end)
+
+
+# --------------------------------------------------------------------------- repairs
+
+def repair_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The feed with members spelt as stored, written to ``<out>/rows``.
+
+    Its part ``conflict=false`` is a feed that loads take; ``conflict=true`` holds the rows set aside.
+    """
+    out = out or work_folder(spark, "repair_feed")
+    rows = repair.repair_feed(read_feed(spark, folder), read_star(spark, folder))
+    rows.write.partitionBy("conflict").parquet(f"{out}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{out}/rows")
+
+
+def suspect_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered figures far off their own series, such as zero births."""
+    return suspects.suspect_figures(read_feed(spark, folder))
+
+
 # --------------------------------------------------------------------------- members
 
 def load_state_dim(spark: SparkSession, folder: str) -> DataFrame:
