@@ -14,13 +14,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalstar.llm.common import Span, join_spans, ordered_spans, sha256_text, staged, utf8
+from vitalstar.llm.common import Span, join_spans, ordered_spans, sha256_text, staged, unused_name, utf8
 
 KINDS = ("email", "ip", "card", "phone")
 #: Kind of the spans that co-occurrence adds.
@@ -35,8 +34,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 #: Words that may reveal something.
 WORDS = re.compile(r"[^\W\d_]+")
-#: Places in the table of hashes that rules out most words before the join with revealing terms.
-SIEVE = 1 << 22
+#: Bits in the table of hashes that rules out most words before a join with terms, and in one of Spark's bitmaps.
+SIEVE, BLOCK = 1 << 25, 1 << 15
+#: Distinct words a task remembers while it counts.
+REMEMBERED = 500_000
 
 PLACEHOLDERS = {"email": "[email]", "ip": "[address]", "card": "[card]", "phone": "[phone]"}
 
@@ -94,84 +95,124 @@ def free_words(text: str, spans: list[Span]) -> Iterator[re.Match[str]]:
     return (m for m in WORDS.finditer(text) if not spans or covered.find(1, *m.span()) < 0)
 
 
-def _word_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many documents of each batch hold a word; summed up afterwards."""
-    for batch in batches:
-        counts: Counter[str] = Counter()
-        for text in batch["text"]:
-            if text:
-                counts.update({word.lower() for word in set(WORDS.findall(text))})
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-
-
 def found_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``row``, ``doc_id``, its pattern ``spans``, their distinct ``values`` and the ``words`` with them."""
+    """Per document: ``row``, ``doc_id``, its pattern ``spans``, their distinct ``values``, and the ``words`` with them.
+
+    Words come with ``places``, how often they stand in the document.
+    """
 
-    @F.pandas_udf("spans array<struct<kind string, start long, end long>>, values array<long>, words array<string>")
+    @F.pandas_udf("spans array<struct<kind string, start long, end long>>, values array<long>, "
+                  "words array<struct<term string, places long>>")
     def find(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
             spans = personal_spans(t)
             values = {xxhash.xxh3_64_intdigest(utf8(f"{kind} {t[a:b].lower()}")) - (1 << 63) for kind, a, b in spans}
-            words = {m[0].lower() for m in free_words(t, spans)} if spans else ()
-            rows.append(([dict(zip(("kind", "start", "end"), s)) for s in spans], list(values), list(words)))
+            words = Counter(m[0].lower() for m in free_words(t, spans)) if spans else {}
+            rows.append(([dict(zip(("kind", "start", "end"), s)) for s in spans], list(values),
+                         [{"term": term, "places": n} for term, n in words.items()]))
         return pd.DataFrame(rows, columns=["spans", "values", "words"])
 
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                        find(F.col(text)).alias("f")).select("row", "doc_id", "f.*")
 
 
+class Sieve:
+    """A bitmap of hashed terms, of one size however many they are; what passes by chance finds no partner in a join."""
+
+    def __init__(self, terms: DataFrame):
+        bit = F.pmod(F.xxhash64("term"), F.lit(SIEVE))
+        blocks = terms.groupBy((bit / BLOCK).cast("int").alias("block")).agg(
+            F.bitmap_construct_agg(bit % BLOCK).alias("bits")).collect()
+        bits = bytearray(SIEVE // 8)
+        for block, own in blocks:
+            bits[block * BLOCK // 8:(block + 1) * BLOCK // 8] = own
+        self.bits = terms.sparkSession.sparkContext.broadcast(bytes(bits))
+
+    def passes(self, word: str) -> bool:
+        at = xxhash.xxh64_intdigest(utf8(word), 42) % SIEVE
+        return bool(self.bits.value[at >> 3] >> (at & 7) & 1)
+
+
+def documents_with(docs: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
+    """``with_term``, the number of documents that hold a ``term``; other words may be among them."""
+    sieve = Sieve(terms)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        passed: dict[str, bool] = {}
+
+        def summed() -> pd.DataFrame:
+            return pd.DataFrame({"term": pd.Series(list(counts), dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
+
+        for batch in batches:
+            for t in batch["text"]:
+                for word in {word.lower() for word in set(WORDS.findall(t or ""))}:
+                    if word not in passed:
+                        passed[word] = sieve.passes(word)
+                    if passed[word]:
+                        counts[word] += 1
+            if len(passed) > REMEMBERED:
+                yield summed()
+                counts.clear()
+                passed.clear()
+        yield summed()
+
+    return docs.select(F.col(text).alias("text")).mapInPandas(count, "term string, n long").groupBy("term").agg(
+        F.sum("n").alias("with_term"))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame, min_disclosure: float = 0.5,
-                    min_documents: int = 3, text: str = "text") -> DataFrame:
+                    min_certainty: float = 0.5, text: str = "text") -> DataFrame:
     """(``value``, ``term``, ``disclosure``) for terms that reveal a protected value.
 
     ``disclosure`` is PMI(value, term) / information(value), at most 1, which a
     term reaches that never occurs without the value.  Both count as seen
-    together anywhere in one document.  Pairs seen together in fewer than
-    ``min_documents`` documents give no usable estimate.
+    together anywhere in one document.  Most values stand in one document, where
+    each of its rare words would reach 1 by chance.  So a term must also be
+    certain: the share of its documents that hold the value, times n / (n + 2)
+    for the n places where it stands with the value, has to reach
+    ``min_certainty``.  By default, a term that stands nowhere else needs two.
+
+    ``value`` stands for all values that the same documents hold, as their
+    figures are the same; so a list of addresses costs no more than one.
     """
     held = found.select("row", F.explode("values").alias("value"))
-    # A rarer value is in no pair that counts.
-    values = staged(held.groupBy("value").agg(F.count("*").alias("with_value"))
-                    .filter(F.col("with_value") >= min_documents), "shared-values")
-    owners = held.join(values.select("value"), "value").groupBy("row").agg(F.collect_list("value").alias("own"))
+    mark = F.xxhash64("row")
+    same = held.groupBy("value").agg(
+        F.count("*").alias("with_value"), F.bit_xor(mark).alias("x"), F.bit_xor(F.xxhash64(mark)).alias("y"))
+    owners = held.join(same.select("value", "with_value", F.xxhash64("with_value", "x", "y").alias("held_by")), "value") \
+        .groupBy("row").agg(F.collect_set(F.struct(F.col("held_by").alias("value"), "with_value")).alias("own"))
+    share = F.lit(2 * min_certainty / (1 - min_certainty))
     pairs = staged(
         found.filter(F.size("words") > 0).select("row", "words").join(owners, "row")
-        .select("own", F.explode("words").alias("term")).select("term", F.explode("own").alias("value"))
-        .groupBy("value", "term").agg(F.count("*").alias("together"))
-        .filter(F.col("together") >= min_documents), "term-pairs")
-    words = docs.select(F.col(text).alias("text")).mapInPandas(_word_documents, "word string, n long") \
-        .groupBy("word").agg(F.sum("n").alias("with_term"))
-    total = found.count()
-    information = F.log2(F.lit(float(total)) / F.col("with_value"))
-    shared = F.log2(F.lit(float(total)) * F.col("together") / (F.col("with_value") * F.col("with_term")))
-    return pairs.join(values, "value").join(words, F.col("term") == F.col("word")).filter(information > 0).select(
+        .select("own", F.explode("words").alias("w")).select("w.*", F.explode("own").alias("o"))
+        .groupBy("o.value", "o.with_value", "term").agg(F.count("*").alias("together"), F.sum("places").alias("places"))
+        .filter(F.col("places") >= share), "term-pairs")
+    total = F.lit(float(found.count()))
+    certainty = F.col("together") / F.col("with_term") * F.col("places") / (F.col("places") + 2)
+    information = F.log2(total / F.col("with_value"))
+    shared = F.log2(total * F.col("together") / (F.col("with_value") * F.col("with_term")))
+    return pairs.join(documents_with(docs, pairs, text), "term").filter(
+        (information > 0) & (certainty >= min_certainty)).select(
         "value", "term", (shared / information).alias("disclosure")).filter(F.col("disclosure") >= min_disclosure)
 
 
 def term_places(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every place of the ``terms`` in the texts, per document: ``term_doc`` and ``terms`` (start, end, disclosure)."""
-    spark = docs.sparkSession
-    # At most SIEVE rows; a word that passes by chance finds no partner in the join.
-    open_places = np.zeros(SIEVE, dtype=bool)
-    open_places[[r[0] for r in terms.select(F.pmod(F.xxhash64("term"), F.lit(SIEVE))).distinct().collect()]] = True
-    sieve = spark.sparkContext.broadcast(np.packbits(open_places))
+    sieve = Sieve(terms)
 
     @F.pandas_udf("array<struct<term string, places array<struct<start long, end long>>>>")
     def candidates(texts: pd.Series) -> pd.Series:
-        bits, passed, rows = sieve.value, {}, []
-
-        def passes(word: str) -> bool:
-            if word not in passed:
-                at = xxhash.xxh64_intdigest(utf8(word.lower()), 42) % SIEVE
-                passed[word] = bool(bits[at >> 3] >> (7 - (at & 7)) & 1)
-            return passed[word]
-
+        passed, rows = {}, []
         for t in texts:
-            places: dict[str, list[dict[str, int]]] = {}
-            if t and any([passes(word) for word in set(WORDS.findall(t))]):
+            words, places = set(WORDS.findall(t or "")), {}
+            for word in words:
+                if word not in passed:
+                    passed[word] = sieve.passes(word.lower())
+            if any(map(passed.get, words)):
                 for m in free_words(t, personal_spans(t)):
-                    if passes(m[0]):
+                    if passed[m[0]]:
                         places.setdefault(m[0].lower(), []).append({"start": m.start(), "end": m.end()})
             rows.append([{"term": term, "places": own} for term, own in places.items()])
         return pd.Series(rows, dtype=object)
@@ -183,7 +224,7 @@ def term_places(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text:
 
 
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  min_disclosure: float = 0.5, min_documents: int = 3) -> DataFrame:
+                  min_disclosure: float = 0.5, min_certainty: float = 0.5) -> DataFrame:
     """Per document: ``doc_id``, pattern ``spans`` and ``terms`` (start, end, disclosure) that reveal protected values.
 
     A term that reveals a value of any document is marked wherever it stands.
@@ -191,7 +232,7 @@ def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     an id share their terms; rows with a null id have none.
     """
     found = staged(found_personal_data(docs, doc_id, text), "personal-data")
-    revealing = staged(revealing_terms(found, docs, min_disclosure, min_documents, text)
+    revealing = staged(revealing_terms(found, docs, min_disclosure, min_certainty, text)
                        .groupBy("term").agg(F.max("disclosure").alias("disclosure")), "revealing-terms")
     terms = term_places(docs, revealing, doc_id, text)
     return found.join(terms, F.col("doc_id") == F.col("term_doc"), "left").select("doc_id", "spans", "terms")
@@ -216,8 +257,9 @@ def sanitised_text(text: str | None, spans: list[Span], terms: list[tuple[int, i
 
 def sanitise(docs: DataFrame, remove_at: float = 0.95, text: str = "text", **options) -> DataFrame:
     """``docs`` with sanitised texts; ids must be distinct."""
+    ident, own_spans, own_terms = (unused_name(docs, name) for name in ("marked_id", "marked_spans", "marked_terms"))
     marked = staged(personal_data(docs, text=text, **options), "personal-spans").withColumnsRenamed(
-        {"doc_id": "marked_id", "spans": "marked_spans", "terms": "marked_terms"})
+        {"doc_id": ident, "spans": own_spans, "terms": own_terms})
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series, spans: pd.Series, terms: pd.Series) -> pd.Series:
@@ -226,8 +268,8 @@ def sanitise(docs: DataFrame, remove_at: float = 0.95, text: str = "text", **opt
             [] if e is None else [(x["start"], x["end"], x["disclosure"]) for x in e], remove_at,
         ) for t, s, e in zip(texts, spans, terms)], dtype=object)
 
-    return docs.join(marked, F.col("doc_id") == F.col("marked_id"), "left").withColumn(
-        text, clean(F.col(text), "marked_spans", "marked_terms")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.join(marked, F.col("doc_id") == F.col(ident), "left").withColumn(
+        text, clean(F.col(text), own_spans, own_terms)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def personal_data_digests(docs: DataFrame, **options) -> DataFrame:
