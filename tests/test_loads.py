@@ -218,3 +218,39 @@ def test_load_after_unfinished_load_keeps_it_and_adds_up(spark, small_dir, scrat
     # A later load of the whole feed goes on from there.
     L.load_feed_in_order(feed, star, f"{scratch}/some")
     assert _rows(open_star(spark, f"{scratch}/some").births) == _rows(open_star(spark, f"{scratch}/all").births)
+
+
+def test_rejection_detail_equals_a_plain_walk_through_the_batches(spark, small_dir, scratch):
+    feed, star = read_feed(spark, small_dir), read_star(spark, small_dir)
+    outcome, _ = _expected_feed_outcome(feed, star)
+    batches, at = defaultdict(list), {}
+    for r in feed.collect():
+        batches[r.batch_id].append(r)
+        at[r.batch_id] = min(r.arrived_at, at.get(r.batch_id, r.arrived_at))
+    # Who holds each fact key, and each area and education code with its name; None for the stored star.
+    facts = {tuple(r[k] for k in M.FACT_KEY): None for r in star.births.collect()}
+    dims = {("state_abbreviation", "state", "state_name"): {(r.state_abbreviation, r.state): None for r in star.state.collect()},
+            ("education_level_code", "mother_education_level", "education_label"): {
+                (r.education_level_code, r.mother_education_level): None for r in star.education.collect()}}
+    want = set()
+    for b in sorted(batches, key=lambda b: (at[b], b)):
+        for r in batches[b]:
+            key = tuple(r[k] for k in M.FACT_KEY)
+            if outcome[b][0]:
+                facts[key] = b
+            elif key in facts:
+                want.add((b, "primary_key", *key, None, None, facts[key]))
+            for (code, name, rule), held in dims.items():
+                if outcome[b][0]:
+                    if r[name] is not None and r[code] not in {c for c, _ in held}:
+                        held[r[code], r[name]] = b
+                    continue
+                own = [r[code] if k == code else None for k in M.FACT_KEY]
+                for (c, n), holder in held.items():
+                    if c == r[code] and None not in (n, r[name]) and n != r[name]:
+                        want.add((b, rule, *own, r[name], n, holder))
+                    if n is not None and n == r[name] and r[code] is not None and c != r[code]:
+                        want.add((b, "unique", *own, r[name], str(c), holder))
+    L.load_feed_in_order(feed, star, scratch)
+    rows = [tuple(r) for r in L.rejection_detail(spark, scratch).collect()]
+    assert set(rows) == want and len(rows) == len(want) and {r[1] for r in rows} >= {"primary_key", "state_name"}
