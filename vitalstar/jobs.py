@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,8 +221,11 @@ def quarantine_invalid_batches(spark: SparkSession, folder: str, out: str | None
         Q.batch_rules_broken(_wide_feed(spark, folder), ["batch_id"], star.state, star.education, star.births)
         .filter(F.size("rules") > 0)
     )
-    feed.join(rules, "batch_id", "left_anti").write.parquet(f"{out}/clean")
-    feed.join(rules, "batch_id").select(*feed.columns, "rules").write.parquet(f"{out}/quarantine")
+    # Kept between the two writes, so that the batches are judged and met with their rules once.
+    judged = feed.join(rules, "batch_id", "left").select(*feed.columns, "rules").persist(StorageLevel.DISK_ONLY)
+    judged.filter(F.col("rules").isNull()).drop("rules").write.parquet(f"{out}/clean")
+    judged.filter(F.col("rules").isNotNull()).write.parquet(f"{out}/quarantine")
+    judged.unpersist()
     return spark.read.parquet(f"{out}/quarantine")
 
 
