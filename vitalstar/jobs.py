@@ -314,12 +314,15 @@ def load_feed_in_runs(spark: SparkSession, folder: str, runs: int = 2, out: str
     """
     out = out or work_folder(spark, "load_feed_in_runs")
     feed = read_feed(spark, folder)
-    arrived = L.arrivals(feed)
+    arrived = L.arrivals(feed).persist(StorageLevel.DISK_ONLY)
     first, last = arrived.agg(F.min(F.unix_micros("arrived_at")), F.max(F.unix_micros("arrived_at"))).first()
     for i in range(1, runs + 1):
         until = (last or 0) if i == runs else first + (last - first) * i // runs if last else 0
         landed = arrived.filter(F.unix_micros("arrived_at") <= until)
-        L.load_feed_in_order(feed.join(landed, "batch_id", "left_semi"), read_star(spark, folder), out)
+        part = feed.join(landed, "batch_id", "left_semi").persist(StorageLevel.DISK_ONLY)
+        L.load_feed_in_order(part, read_star(spark, folder), out)
+        part.unpersist()
+    arrived.unpersist()
     return R.star_view(open_star(spark, out))
 
 
