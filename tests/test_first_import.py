@@ -33,6 +33,19 @@ def test_files_from_disk_fill_an_empty_star(spark, scratch):
         (2001, 3, 'Some "high" school', 300000, 29), (2001, 4, None, 300000, 29)]
 
 
+def test_import_opens_its_files_once(spark, scratch, monkeypatch):
+    Path(scratch, "a.csv").write_text(HEADER + "South,SO,2002,F,None,1,10,30.0,3000.0\n")
+    kept, load = [], jobs.L.import_csv_files
+
+    def seen(lines, *rest):
+        kept.append(lines.storageLevel.useDisk)
+        return load(lines, *rest)
+
+    monkeypatch.setattr(jobs.L, "import_csv_files", seen)
+    assert jobs.import_csv_path(spark, f"{scratch}/a.csv", f"{scratch}/out").first()["facts_added"] == 1
+    assert kept == [True]
+
+
 def test_lines_are_numbered_across_blocks(spark, scratch):
     Path(scratch, "long.csv").write_text("".join(f"line {i}\r\n" for i in range(1, 20001)))
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
