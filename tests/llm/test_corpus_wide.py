@@ -214,6 +214,12 @@ def test_scores_equal_direct_backoff(spark, make_docs, odd_texts):
     assert ngram_scores.log_likelihood(make_docs([])).count() == 0
 
 
+def test_all_words_meet_their_counts_in_a_join(make_docs, monkeypatch):
+    docs = make_docs(["one two", "one two", "one"])
+    monkeypatch.setattr(type(docs), "toPandas", lambda self: pytest.fail("word counts were collected"))
+    assert sorted((r["doc_id"], r["n_words"]) for r in ngram_scores.log_likelihood(docs).collect()) == [(0, 2), (1, 2), (2, 1)]
+
+
 def test_repeated_rows_score_alike(make_docs):
     docs = make_docs(["one two three", "one two four", None]).selectExpr("*", "1 AS word", "2 AS document", "3 AS known")
     rows = ngram_scores.log_likelihood(docs.unionAll(docs).unionAll(docs.filter("doc_id = 1"))).collect()

@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from vitalstar.llm.common import column, staged, utf8
 
 BACKOFF = 0.4
-#: A word with more than this share of all words is looked up where the text is read: at most 1 / share of them.
-FREQUENT_SHARE = 1 / 200_000
 #: Words whose hashes a Python worker remembers.
 REMEMBERED = 500_000
 #: Rows handed over at once.
@@ -55,6 +53,16 @@ def _counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": words, "n": n})
 
 
+def _words_of_documents(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each row's distinct words and how many times they stand in it."""
+    for batch in batches:
+        for start in range(0, len(batch), 1000):
+            rows = batch[start:start + 1000]
+            found = [np.unique(HASHES.of(t), return_counts=True) for t in rows["text"]]
+            words, times = (np.concatenate(x) for x in zip(*found))
+            yield pd.DataFrame({"document": np.repeat(rows["document"].to_numpy(), [len(w) for w, _ in found]), "word": words, "times": times})
+
+
 def pair_key(first: Column, second: Column) -> Column:
     """One number for a pair of word hashes; their order counts."""
     return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(second)
@@ -106,23 +114,10 @@ def log_likelihood(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     words = staged(own.select("text").mapInPandas(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
                    "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 1
-    frequent = words.filter(F.col("n") > FREQUENT_SHARE * total).orderBy("word").toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), np.log(frequent["n"].to_numpy(float))))
-
-    @F.pandas_udf("n_words long, log_counts double, rare array<long>")
-    def looked_up(texts: pd.Series) -> pd.DataFrame:
-        known, logs = shared.value
-        rows = []
-        for t in texts:
-            hashes = HASHES.of(t)
-            at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-            found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            rows.append((len(hashes), float(logs[at[found]].sum()), hashes[~found]))
-        return pd.DataFrame(rows, columns=["n_words", "log_counts", "rare"])
-
-    read = staged(own.select("doc_id", "document", looked_up("text").alias("w")).select("doc_id", "document", "w.*"), "words-read")
-    rare = read.select("document", F.explode("rare").alias("word")).join(words, "word").groupBy("document").agg(
-        F.sum(F.log("n")).alias("score"), F.lit(0).cast("long").alias("known"), F.lit(0).cast("long").alias("copies"))
+    nothing = F.lit(0).cast("long")
+    own_words = own.select("document", "text").mapInPandas(_words_of_documents, "document long, word long, times long")
+    unigrams = own_words.join(words, "word").groupBy("document").agg(
+        F.sum(F.col("times") * F.log("n")).alias("score"), F.sum("times").alias("n_words"), nothing.alias("known"), nothing.alias("copies"))
 
     held = own.select("document", "text").mapInPandas(
         _counted_pairs, "first long, second long, together long, holders long").groupBy("first", "second").agg(
@@ -132,14 +127,17 @@ def log_likelihood(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .select(pair_key(F.col("first"), F.col("second")).alias("pair"), gain.alias("gain")))
     pairs = own.select("document", "text").mapInPandas(_keyed_pairs, "document long, pair long")
     gains = pairs.join(table, "pair").groupBy("document").agg(
-        F.sum("gain").alias("score"), F.count("*").alias("known"), F.lit(0).cast("long").alias("copies"))
+        F.sum("gain").alias("score"), nothing.alias("n_words"), F.count("*").alias("known"), nothing.alias("copies"))
 
     # Equal rows were summed together, so each gets its part.
-    copies = read.groupBy("document").agg(F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("known"), F.count("*").alias("copies"))
-    sums = gains.unionByName(rare).unionByName(copies).groupBy("document").agg(*[F.sum(c).alias(c) for c in ("score", "known", "copies")])
+    ids = own.select("doc_id", "document")
+    copies = ids.groupBy("document").agg(F.lit(0.0).alias("score"), nothing.alias("n_words"), nothing.alias("known"), F.count("*").alias("copies"))
+    sums = gains.unionByName(unigrams).unionByName(copies).groupBy("document").agg(
+        *[F.sum(c).alias(c) for c in ("score", "n_words", "known", "copies")])
+    part = {c: (F.col(c) / F.col("copies")).cast("long") for c in ("n_words", "known")}
     n = F.col("n_words")
-    by_backoff = F.col("log_counts") - n * math.log(total) + F.greatest(n - 1, F.lit(0)) * math.log(backoff)
-    return read.drop("rare").join(sums, "document").select(
-        "doc_id", "n_words", (F.col("known") / F.col("copies")).cast("long").alias("n_known_pairs"),
+    by_backoff = F.greatest(n - 1, F.lit(0)) * math.log(backoff) - n * math.log(total)
+    return ids.join(sums.withColumns(part), "document").select(
+        "doc_id", "n_words", F.col("known").alias("n_known_pairs"),
         (by_backoff + F.col("score") / F.col("copies")).alias("log_score")).withColumn(
         "score_per_word", F.when(n > 0, F.col("log_score") / n))
