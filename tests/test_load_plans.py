@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from vitalstar import model as M
 from vitalstar.plans import ordered_load as O
+from vitalstar.sources.tables import empty_star
 
 
 def _plan(df) -> str:
@@ -37,3 +39,17 @@ def test_rows_dealt_out_by_delivery_are_judged_without_another_shuffle(rows, scr
     assert "Exchange" not in _plan(keys).split("InMemoryRelation")[0]
     assert sorted(r["count"] for r in keys.collect()) == [1, 1, 1, 2]
     placed.unpersist()
+
+
+def test_a_round_writes_two_tables_and_a_stopped_load_goes_on_from_them(spark, scratch):
+    # Made-up deliveries: 2 repeats a fact of 1, and 3 one that only 2 holds besides.
+    data = [(batch, datetime(2020, 1, batch, tzinfo=timezone.utc), "Xan", "xa", year, "F", "None", 1, 5, Decimal("30.0"), Decimal("3000.0"))
+            for batch, year in [(1, 2001), (2, 2001), (2, 2002), (3, 2002)]]
+    feed = spark.createDataFrame(data, M.FEED_SCHEMA).select("batch_id", "arrived_at", *M.WIDE_COLUMNS)
+    with pytest.raises(O.LoadStopped):
+        O.ordered_load(feed, "batch_id", "arrived_at", empty_star(spark), scratch, max_rounds=1)
+    assert {p.name for p in Path(scratch, "round=1").iterdir() if p.is_dir()} == {"decided", "members"}
+    result = O.ordered_load(feed, "batch_id", "arrived_at", empty_star(spark), scratch)
+    assert {r["ident"]: r["accepted"] for r in result.decisions.collect()} == {1: True, 2: False, 3: True}
+    assert result.star.births.count() == 2
+    result.release()
