@@ -14,36 +14,37 @@ from vitalstar import model as M
 from vitalstar.functions.columns import decode_gender, leap_year
 
 
+#: Rows that one task takes when rows are dealt out to be counted.
+TASK_ROWS = 250_000
+
+
 def batch_summary(feed: DataFrame) -> DataFrame:
     """Per batch: rows, repeated rows, distinct complete fact keys, year range and births.
 
-    Repeats are counted by first reducing the batch to distinct rows (nulls
-    equal) with a partial aggregate, so a large batch is never held in one task.
+    Rows are dealt out once by batch and fact key, to as many tasks as their
+    number asks for.  Repeated rows and keys then meet in one task, which holds
+    a bounded number of them, and a large batch is spread over many tasks.
     """
-    cols = ["batch_id", "arrived_at", *M.WIDE_COLUMNS]
-    distinct_rows = (
-        feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("batch_id").agg(F.count(F.lit(1)).alias("_distinct"))
+    tasks = max(int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")), feed.count() // TASK_ROWS)
+    key = ["batch_id", *M.FACT_KEY]
+    dealt = feed.filter(F.col("batch_id").isNotNull()).select("batch_id", "arrived_at", *M.WIDE_COLUMNS).repartition(tasks, *key)
+    distinct_rows = dealt.groupBy(*dealt.columns).agg(F.count(F.lit(1)).alias("n"))
+    keys = distinct_rows.groupBy(*key).agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.sum("n").alias("rows"),
+        F.sum(F.col("n") - 1).alias("repeated_rows"),
+        F.sum(F.col("births").cast("bigint") * F.col("n")).alias("births"),
     )
     complete = F.col("state_abbreviation").isNotNull() & F.col("year").isNotNull() \
         & F.col("education_level_code").isNotNull() & F.col("gender").isNotNull()
-    keys = (
-        feed.filter(complete).select("batch_id", *M.FACT_KEY).distinct()
-        .groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_keys"))
-    )
-    base = feed.groupBy("batch_id").agg(
+    return keys.groupBy("batch_id").agg(
         F.min("arrived_at").alias("arrived_at"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("rows").alias("rows"),
+        F.sum("repeated_rows").alias("repeated_rows"),
+        F.count_if(complete).alias("distinct_keys"),
         F.min("year").cast("int").alias("min_year"),
         F.max("year").cast("int").alias("max_year"),
-        F.sum(F.col("births").cast("bigint")).alias("births"),
-    )
-    return (
-        base.join(distinct_rows, "batch_id").join(keys, "batch_id", "left")
-        .select("batch_id", "arrived_at", "rows",
-                (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
-                F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"),
-                "min_year", "max_year", "births")
+        F.sum("births").alias("births"),
     )
 
 
