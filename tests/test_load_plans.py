@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalstar import model as M
+from vitalstar.operators import profile as P
 from vitalstar.plans import ordered_load as O
 from vitalstar.sources.tables import empty_star
 
@@ -53,3 +54,18 @@ def test_a_round_writes_two_tables_and_a_stopped_load_goes_on_from_them(spark, s
     assert {r["ident"]: r["accepted"] for r in result.decisions.collect()} == {1: True, 2: False, 3: True}
     assert result.star.births.count() == 2
     result.release()
+
+
+def test_tables_of_deliveries_meet_the_rows_without_passing_through_the_driver(rows, spark, scratch):
+    result = O.ordered_load(rows, "batch_id", "arrived_at", empty_star(spark), scratch)
+    rejected = O.quarantine(result, "batch_id")
+    assert "Broadcast" not in _plan(rejected).split("InMemoryRelation")[0]
+    assert rejected.count() == 5
+    result.release()
+
+
+def test_batch_summary_deals_rows_out_before_it_counts_them(rows):
+    summary = P.batch_summary(rows)
+    assert "Aggregate" not in _plan(summary).rsplit("Exchange", 1)[1] and "Join" not in _plan(summary)
+    found = {r["batch_id"]: tuple(r)[2:] for r in summary.collect()}
+    assert found == {7: (3, 1, 2, 2001, 2002, 16), 3: (2, 0, 1, 2001, 2001, None)}
