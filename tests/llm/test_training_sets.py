@@ -13,7 +13,7 @@ import pytest
 import regex
 from tokenizers import Tokenizer
 
-from vitalstar.llm import fill_in_middle, packing, whitening
+from vitalstar.llm import bpe, fill_in_middle, packing, whitening
 from vitalstar.llm.chunk_tokens import ChunkTokens
 from vitalstar.llm.integer_spectrum import (
     combine, eigenvectors, largest_roots, polynomials_modulo, primes_below, primes_needed, roots_above,
@@ -210,3 +210,13 @@ def test_vectors_without_variance_have_no_components(spark, vectors):
     result = whitening.whitened_components(table)
     assert result.count() == 0
     assert result.columns == ["vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"]
+
+
+def test_short_pieces_merge_as_long_ones_do():
+    random.seed(7)
+    for _ in range(300):
+        parts = ["".join(random.choices("abc", k=random.randint(1, 3))) for _ in range(40)]
+        pairs = list(dict.fromkeys((a, b) for a in parts for b in parts))
+        ranks = {pair: i for i, pair in enumerate(random.sample(pairs, len(pairs) // 2))}
+        symbols = random.choices("abc", k=random.randint(0, 30))
+        assert bpe.merge_short(symbols, ranks) == bpe.merge(symbols, ranks)

@@ -1,8 +1,8 @@
 """Byte-pair encoding of whole texts with a trained vocabulary, and decoding back.
 
-Merging uses a segment tree over the ranks of adjacent pairs: its root names
-the leftmost pair of lowest rank, and a merge changes three leaves, so a piece
-of n symbols takes O(n log n) steps whatever its length.
+Merging a long piece uses a segment tree over the ranks of adjacent pairs: its
+root names the leftmost pair of lowest rank, and a merge changes three leaves,
+so a piece of n symbols takes O(n log n) steps whatever its length.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ NONE = 1 << 62
 REMEMBERED = 150_000
 #: Pieces remembered likewise; many chunks share a piece and differ in punctuation.
 REMEMBERED_PIECES = 200_000
-#: Longer chunks and pieces are not remembered.
+#: Longer chunks and pieces are not remembered, and longer pieces are merged by a tree.
 LONG = 64
 #: Below this code point the letter tables of all Unicode versions in use agree.
 STABLE = "\u0530"
@@ -111,6 +111,22 @@ def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     return [s for s in symbols if s]
 
 
+def merge_short(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
+    """What ``merge`` gives, by looking through all pairs before each merge: faster for the few symbols of a word."""
+    rank = ranks.get
+    symbols = symbols[:]
+    found = [rank(pair, NONE) for pair in zip(symbols, symbols[1:])]
+    while found and (least := min(found)) != NONE:
+        i = found.index(least)
+        symbols[i] += symbols.pop(i + 1)
+        del found[i]
+        if i < len(found):
+            found[i] = rank((symbols[i], symbols[i + 1]), NONE)
+        if i:
+            found[i - 1] = rank((symbols[i - 1], symbols[i]), NONE)
+    return symbols
+
+
 class Encoder:
     """A lower-casing byte-level BPE with word ends, read from a tokenizer's JSON text."""
 
@@ -149,7 +165,7 @@ class Encoder:
         if found is None:
             symbols = list(piece)
             symbols[-1] += self.word_end
-            found = [self.ids[s] for s in merge(symbols, self.ranks)]
+            found = [self.ids[s] for s in (merge_short if len(symbols) <= LONG else merge)(symbols, self.ranks)]
             if len(self.piece_ids) >= REMEMBERED_PIECES:
                 self.piece_ids = {}
             if len(piece) <= LONG:
