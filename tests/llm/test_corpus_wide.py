@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -220,6 +221,20 @@ def test_all_words_meet_their_counts_in_a_join(make_docs, monkeypatch):
     assert sorted((r["doc_id"], r["n_words"]) for r in ngram_scores.log_likelihood(docs).collect()) == [(0, 2), (1, 2), (2, 1)]
 
 
+def test_scoring_keeps_no_shuffle_files_of_counts(spark, make_docs):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f}
+
+    before = shuffled()
+    scores = ngram_scores.log_likelihood(make_docs(["one two three", "one two four", None]))
+    until = time.monotonic() + 20  # Spark deletes them in the background.
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert sorted((r["doc_id"], r["n_known_pairs"]) for r in scores.collect()) == [(0, 1), (1, 1), (2, 0)]
+
+
 def test_repeated_rows_score_alike(make_docs):
     docs = make_docs(["one two three", "one two four", None]).selectExpr("*", "1 AS word", "2 AS document", "3 AS known")
     rows = ngram_scores.log_likelihood(docs.unionAll(docs).unionAll(docs.filter("doc_id = 1"))).collect()
