@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalstar import model as M
 from vitalstar.operators import profile as P
+from vitalstar.operators import quality as Q
 from vitalstar.plans import ordered_load as O
 from vitalstar.sources.tables import empty_star
 
@@ -42,6 +43,18 @@ def test_rows_dealt_out_by_delivery_are_judged_without_another_shuffle(rows, scr
     placed.unpersist()
 
 
+def test_rows_are_counted_by_fact_key_once_to_judge_their_delivery(rows, spark):
+    # A made-up stored fact, which batch 3 delivers again.
+    facts = rows.filter("batch_id = 7").limit(1).select(*M.FACT_KEY)
+    facts = spark.createDataFrame(facts.collect(), facts.schema)
+    star = empty_star(spark)
+    judged = Q.batch_rules_broken(rows.filter("births IS NOT NULL OR year = 2001"), ["batch_id"], star.state, star.education, facts)
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    by_key = [line for line in plan.split("\n") if "Aggregate [" in line and "gender" in line.split("Aggregate [")[1].split("]")[0]]
+    assert len(by_key) == 1
+    assert {r["batch_id"]: r["rules"] for r in judged.collect()} == {7: ["primary_key"], 3: ["not_null", "primary_key"]}
+
+
 def test_a_round_writes_two_tables_and_a_stopped_load_goes_on_from_them(spark, scratch):
     # Made-up deliveries: 2 repeats a fact of 1, and 3 one that only 2 holds besides.
     data = [(batch, datetime(2020, 1, batch, tzinfo=timezone.utc), "Xan", "xa", year, "F", "None", 1, 5, Decimal("30.0"), Decimal("3000.0"))

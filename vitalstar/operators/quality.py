@@ -235,9 +235,11 @@ def batch_rules_broken(rows: DataFrame, batch: list[str], state_dim: DataFrame,
         F.max(F.col("education_label").cast("int")).alias("education_label"),
         F.max(F.col("uniq_mother_education_level").cast("int")).alias("uniq_e"),
     )
-    keys, stored = _delivered_keys(rows, batch, facts)
-    repeated = keys.groupBy(*batch).agg(F.max((F.col("rows") > 1).cast("int")).alias("repeated"))
-    held = stored.select(*batch).distinct().withColumn("held", F.lit(1))
+    keyed = rows.filter(~_any_null(M.FACT_KEY)).select(*batch, *M.FACT_KEY)
+    repeated = keyed.groupBy(*batch, *M.FACT_KEY).agg(F.count(F.lit(1)).alias("rows")).groupBy(*batch).agg(
+        F.max((F.col("rows") > 1).cast("int")).alias("repeated"))
+    # Rows meet the stored keys as they are: counting them by key first would cost more than the join.
+    held = keyed.join(facts.select(*M.FACT_KEY), M.FACT_KEY).select(*batch).distinct().withColumn("held", F.lit(1))
     j = per_row.join(per_state, batch, "left").join(per_edu, batch, "left").join(repeated, batch, "left").join(held, batch, "left")
 
     def on(c: Column) -> Column:
